@@ -56,5 +56,10 @@ def run_reports(
 
 
 def read_report(spark: SparkSession, out: str, report: str) -> DataFrame:
-    """Read one written report folder back with its column types."""
-    return spark.read.schema(report_schema(report)).csv(f"{out.rstrip('/')}/{report}.csv")
+    """Read one written report folder back with its column types, busiest first.
+
+    Spark reads part files in its own order, so the report order is applied again.
+    """
+    keys = REPORT_KEYS[report]
+    df = spark.read.schema(report_schema(report)).csv(f"{out.rstrip('/')}/{report}.csv")
+    return df.orderBy(F.col(TOTAL).desc(), *[F.col(k).asc_nulls_first() for k in keys])

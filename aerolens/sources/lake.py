@@ -38,11 +38,16 @@ def read_commit_log(spark: SparkSession, lake_path: str) -> DataFrame:
 
     Log files hold a version line then one JSON entry per file; compacted files
     repeat earlier entries, so each path is kept once with its earliest batch.
+    Spark's file readers skip ``_spark_metadata`` folders, so the log is listed
+    through Hadoop's text input instead; entries are still parsed by Spark.
     """
-    log = spark.read.text(f"{lake_path.rstrip('/')}/_spark_metadata")
+    log_dir = f"{lake_path.rstrip('/')}/_spark_metadata"
+    files = spark.sparkContext.wholeTextFiles(f"{log_dir}/[0-9]*")
+    lines = files.flatMap(lambda kv: [(kv[0].rsplit("/", 1)[-1], line) for line in kv[1].split("\n")])
+    log = spark.createDataFrame(lines, "file_name string, value string")
     entries = log.where(F.col("value").startswith("{")).select(
         F.from_json("value", _LOG_ENTRY).alias("e"),
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)", 1).cast("bigint").alias("batch_id"),
+        F.regexp_extract(F.col("file_name"), r"^(\d+)", 1).cast("bigint").alias("batch_id"),
     )
     flat = entries.select(
         F.col("e.path").alias("path"),
