@@ -51,10 +51,14 @@ def _quoted(text: Column, name: str) -> Column:
 def decode_json(df: DataFrame, text: Column, keep: list[str | Column], prefix: str = "") -> DataFrame:
     """Decode ``text`` into the six reading columns, keeping ``keep`` in front.
 
-    Two projections: the first parses once per row, the second derives the
-    typed fields, so the (costly) JSON parse is never repeated per field.
+    The parse sits inside a one-element ``inline`` generator. Catalyst cannot
+    push a later filter (say the alert rule) below a generator, so the JSON is
+    parsed exactly once per row instead of once in a pushed-down filter and
+    again in the projection; the typed fields are then derived from that one
+    parsed struct.
     """
-    parsed = df.select(*keep, text.alias("__text"), F.from_json(text, READING, _PARSE_OPTIONS).alias("__json"))
+    parsed_struct = F.struct(text.alias("__text"), F.from_json(text, READING, _PARSE_OPTIONS).alias("__json"))
+    parsed = df.select(*keep, F.inline(F.array(parsed_struct)))
     kept = [c for c in parsed.columns if c not in ("__text", "__json")]
     t = F.col("__text")
     j = F.col("__json")
