@@ -5,11 +5,15 @@ store and one shuffle) runs in update mode: each trigger emits only the groups
 whose count changed, with their full running count. Those rows are written as
 a change set under ``<out>/changes/batch_id=<n>`` (replaced if the batch is
 re-run, so a restart never double counts). The current report is the latest
-row of each group across change sets.
+row of each group across change sets. Every ``compact_every`` triggers the
+current counts are also stored as a snapshot, so reading the current report
+needs only the latest snapshot plus the change sets written after it
+(partition pruning on ``batch_id`` skips the older ones).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,19 +64,29 @@ def running_counts(rows: DataFrame, reports: tuple[str, ...], threshold: float =
     return grouped.select(name.alias("report"), *keys, TOTAL)
 
 
+COMPACT_EVERY = 20
+
+
 class _ChangeWriter:
-    def __init__(self, out: str, after=None):
+    def __init__(self, out: str, reports: tuple[str, ...], after=None, compact_every: int = COMPACT_EVERY):
         self.out = out.rstrip("/")
+        self.reports = reports
         self.after = after
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{self.out}/changes/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            snapshot = current_counts(spark, self.out, self.reports, with_total_row=False)
+            snapshot.write.mode("overwrite").parquet(f"{self.out}/snapshots/upto={batch_id}")
         if self.after is not None:
-            self.after(batch.sparkSession, batch_id)
+            self.after(spark, batch_id)
 
 
 def start_counts(rows: DataFrame, reports: tuple[str, ...], out: str, checkpoint: str, trigger: dict | None = None,
-                 threshold: float = ALERT_THRESHOLD, tz: str = "UTC", after=None) -> StreamingQuery:
+                 threshold: float = ALERT_THRESHOLD, tz: str = "UTC", after=None,
+                 compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep ``reports`` current over a stream of decoded rows.
 
     ``after(spark, batch_id)`` runs once a trigger's changes are written (for
@@ -81,27 +95,47 @@ def start_counts(rows: DataFrame, reports: tuple[str, ...], out: str, checkpoint
     return (
         running_counts(rows, reports, threshold, tz)
         .writeStream.outputMode("update")
-        .foreachBatch(_ChangeWriter(out, after))
+        .foreachBatch(_ChangeWriter(out, reports, after, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or ONE_MINUTE))
         .start()
     )
 
 
-def current_counts(spark: SparkSession, out: str, reports: tuple[str, ...]) -> DataFrame:
+def _schema(keys: list[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField("report", T.StringType())]
+        + [T.StructField(k, _KEY_TYPES[k]) for k in keys]
+        + [T.StructField(TOTAL, T.LongType())]
+    )
+
+
+def _latest_snapshot(spark: SparkSession, out: str, keys: list[str]) -> tuple[int, DataFrame] | None:
+    path = f"{out}/snapshots"
+    try:
+        snaps = spark.read.schema(_schema(keys).add("upto", T.LongType())).parquet(path)
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None:
+        return None
+    return upto, snaps.where(F.col("upto") == F.lit(upto)).drop("upto")
+
+
+def current_counts(spark: SparkSession, out: str, reports: tuple[str, ...], with_total_row: bool = True) -> DataFrame:
     """The latest count of every group, in the layout of ``alert_reports``.
 
     The total row is present (0) even before any alert arrived.
     """
+    out = out.rstrip("/")
     keys = _keys(reports)
-    schema = T.StructType(
-        [T.StructField("report", T.StringType())]
-        + [T.StructField(k, _KEY_TYPES[k]) for k in keys]
-        + [T.StructField(TOTAL, T.LongType()), T.StructField("batch_id", T.LongType())]
-    )
-    changes = spark.read.schema(schema).parquet(f"{out.rstrip('/')}/changes")
+    changes = spark.read.schema(_schema(keys).add("batch_id", T.LongType())).parquet(f"{out}/changes")
+    snap = _latest_snapshot(spark, out, keys)
+    if snap is not None:
+        upto, base = snap
+        changes = changes.where(F.col("batch_id") > F.lit(upto)).unionByName(base.withColumn("batch_id", F.lit(upto)))
     latest = changes.groupBy("report", *keys).agg(F.max_by(F.col(TOTAL), F.col("batch_id")).alias(TOTAL))
-    if TOTAL not in reports:
+    if TOTAL not in reports or not with_total_row:
         return latest
     others = latest.where(F.col("report") != F.lit(TOTAL))
     total = latest.where(F.col("report") == F.lit(TOTAL)).agg(F.coalesce(F.sum(TOTAL), F.lit(0)).cast("bigint").alias(TOTAL))
