@@ -130,9 +130,20 @@ def alert_reports(
         "altitude": F.col("altitude"),
         "file_name": F.col("file_name"),
     }
-    base = alerts(rows, threshold).select(*[exprs[k] for k in keys])
+    base = alerts(rows, threshold).select(*[exprs[k] for k in keys], F.lit(1).alias("__w"))
+    if TOTAL in reports:
+        # One zero-weight row makes the total group exist on empty input; the
+        # groups it creates in the other reports hold 0 and are dropped after
+        # the aggregation. (Splitting the result instead would let Catalyst
+        # push the split below the aggregation and scan the input twice.)
+        zero = rows.sparkSession.range(1).select(
+            *[F.lit(None).cast(base.schema[k].dataType).alias(k) for k in keys], F.lit(0).alias("__w")
+        )
+        base = base.unionByName(zero)
     sets = [list(REPORT_KEYS[r]) for r in reports]
-    grouped = base.groupingSets(sets, *keys).agg(_count(), F.grouping_id().alias("__gid"))
+    grouped = base.groupingSets(sets, *keys).agg(
+        F.sum("__w").cast("bigint").alias(TOTAL), F.grouping_id().alias("__gid")
+    )
     # grouping_id sets bit (n-1-i) when key i is not grouped in the row's set.
     gid_of = {}
     for r in reports:
@@ -142,22 +153,9 @@ def alert_reports(
     for i, r in enumerate(reports):
         name = F.when(F.col("__gid") == gid_of[r], F.lit(r)).otherwise(name)
         rank = F.when(F.col("__gid") == gid_of[r], F.lit(i)).otherwise(rank)
-    labelled = grouped.select(name.alias("report"), rank.alias("__rank"), *keys, TOTAL)
-    parts = labelled
-    if TOTAL in reports:
-        # A grouping set over no rows yields no row; the total must still be 0.
-        # Both branches read one shuffle (Spark reuses the identical exchange).
-        others = labelled.where(F.col("report") != F.lit(TOTAL))
-        total = labelled.where(F.col("report") == F.lit(TOTAL)).agg(
-            F.coalesce(F.sum(TOTAL), F.lit(0)).cast("bigint").alias(TOTAL)
-        )
-        total = total.select(
-            F.lit(TOTAL).alias("report"),
-            F.lit(reports.index(TOTAL)).alias("__rank"),
-            *[F.lit(None).cast(base.schema[k].dataType).alias(k) for k in keys],
-            TOTAL,
-        )
-        parts = others.unionByName(total)
+    parts = grouped.where((F.col(TOTAL) > 0) | (F.col("__gid") == F.lit(gid_of.get(TOTAL, -1)))).select(
+        name.alias("report"), rank.alias("__rank"), *keys, TOTAL
+    )
     ordered = parts.orderBy(
         F.col("__rank"), F.col(TOTAL).desc(), *[F.col(k).asc_nulls_first() for k in keys]
     )
