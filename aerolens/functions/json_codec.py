@@ -51,15 +51,19 @@ def _quoted(text: Column, name: str) -> Column:
 def decode_json(df: DataFrame, text: Column, keep: list[str | Column], prefix: str = "") -> DataFrame:
     """Decode ``text`` into the six reading columns, keeping ``keep`` in front.
 
-    The parse sits inside a one-element ``inline`` generator. Catalyst cannot
-    push a later filter (say the alert rule) below a generator, so the JSON is
-    parsed exactly once per row instead of once in a pushed-down filter and
-    again in the projection; the typed fields are then derived from that one
-    parsed struct.
+    Two one-element ``inline`` generators fence the work. Catalyst does not
+    push a later filter (say the alert rule) below a generator, so the body is
+    parsed once per row (first fence) and the validity test is computed once
+    per row and the typed fields are materialised (second fence) instead of
+    being re-derived inside every pushed-down predicate that mentions them.
     """
-    parsed_struct = F.struct(text.alias("__text"), F.from_json(text, READING, _PARSE_OPTIONS).alias("__json"))
+    parsed_struct = F.struct(
+        text.alias("__text"),
+        F.from_json(text, READING, _PARSE_OPTIONS).alias("__json"),
+        _one_object(text).alias("__object"),
+    )
     parsed = df.select(*keep, F.inline(F.array(parsed_struct)))
-    kept = [c for c in parsed.columns if c not in ("__text", "__json")]
+    kept = [c for c in parsed.columns if c not in ("__text", "__json", "__object")]
     t = F.col("__text")
     j = F.col("__json")
     raw = {f: j[f] for f in READING_FIELDS}
@@ -67,17 +71,18 @@ def decode_json(df: DataFrame, text: Column, keep: list[str | Column], prefix: s
     for f in DOUBLE_FIELDS:
         cond = F.isnan(raw[f]) | (F.abs(raw[f]) == F.lit(_INF))
         non_finite = cond if non_finite is None else (non_finite | cond)
-    # A row is one strict JSON object; bare NaN/Infinity tokens are checked only
-    # when a non-finite value actually came out of the parse.
-    valid = _one_object(t) & ~F.coalesce(non_finite & t.rlike(_BARE_NON_FINITE), F.lit(False))
+    # A row is one strict JSON object (checked next to the parse); bare
+    # NaN/Infinity tokens are looked for only when a non-finite value came out.
+    valid = F.col("__object") & ~F.coalesce(non_finite & t.rlike(_BARE_NON_FINITE), F.lit(False))
+    checked = parsed.select(*kept, "__text", "__json", valid.alias("__valid"))
     out = []
     for f in READING_FIELDS:
         v = raw[f]
         if f in DOUBLE_FIELDS:
             # Only the string "NaN" may stand for a number; quoted infinities do not fit.
             v = F.when((F.abs(v) == F.lit(_INF)) & _quoted(t, f), F.lit(None)).otherwise(v)
-        out.append(F.when(valid, v).alias(prefix + f))
-    return parsed.select(*kept, *out)
+        out.append(F.when(F.col("__valid"), v).alias(prefix + f))
+    return checked.select(*kept, F.inline(F.array(F.struct(*out))))
 
 
 def decode_value(df: DataFrame, keep: list[str | Column], value: str = "value") -> DataFrame:
