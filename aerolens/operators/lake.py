@@ -102,3 +102,29 @@ def infer_schema(lines: DataFrame, commits: DataFrame | None = None) -> DataFram
         .otherwise(F.lit("string"))
     )
     return per_field.select(F.col("key").alias("column_name"), dtype.alias("data_type")).orderBy("column_name")
+
+
+def archive_lag(lines: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far the archive runs behind the producers, per committed batch.
+
+    One row per batch of the commit log: files and rows it committed, the
+    newest reading timestamp among its rows, its commit time, and ``lag_ms``
+    (commit time minus that newest reading; null when no row has a timestamp).
+    Rows are first reduced to one row per file (a partial aggregation), so the
+    join with the log and the per-batch roll-up only move one row per file.
+    """
+    log = commits.where(F.col("action") == "add").select("path", "batch_id", "modification_time")
+    rows = decode_json(lines.where(~is_blank(F.col("line"))), F.col("line"), ["path"]).select("path", "timestamp")
+    per_file = rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("newest"))
+    # Files of the log with no non-blank line still count as committed files.
+    joined = log.join(per_file, "path", "left")
+    per_batch = joined.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.max("newest").alias("newest_reading_ms"),
+        F.max("modification_time").alias("committed_ms"),
+    )
+    return per_batch.select(
+        "batch_id", "files", "rows", "newest_reading_ms", "committed_ms",
+        F.try_subtract(F.col("committed_ms"), F.col("newest_reading_ms")).alias("lag_ms"),
+    ).orderBy("batch_id")

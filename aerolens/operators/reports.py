@@ -92,6 +92,28 @@ def alerts_by_altitude_band(rows: DataFrame, band: float = 1000.0, threshold: fl
     return busiest_first(out, ("altitude_band",))
 
 
+def position_cell(column: str, size: float) -> Column:
+    """Lower edge of the fixed-size cell holding the coordinate (null and NaN pass through)."""
+    c = F.col(column)
+    q = c / F.lit(float(size))
+    whole = F.when(F.abs(q) >= F.lit(float(2**52)), q).otherwise(F.floor(q).cast("double"))
+    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c).otherwise(whole * F.lit(float(size)))
+
+
+def alert_hotspots(rows: DataFrame, cell_degrees: float = 10.0, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Alerts per latitude/longitude cell of ``cell_degrees`` on a side, busiest first.
+
+    A cell is named by its south-west corner; a null coordinate gives a null
+    cell edge. Counting is a partial aggregation, so a hot cell (say 0, 0 from
+    readings without a GPS fix) is collapsed in every map task first.
+    """
+    out = alerts(rows, threshold).groupBy(
+        position_cell("latitude", cell_degrees).alias("latitude_cell"),
+        position_cell("longitude", cell_degrees).alias("longitude_cell"),
+    ).agg(_count())
+    return busiest_first(out, ("latitude_cell", "longitude_cell"))
+
+
 def alerts_by_weekday_and_hour(rows: DataFrame, threshold: float = ALERT_THRESHOLD, tz: str = "UTC") -> DataFrame:
     """Alerts per (weekday, hour) pair: the grid behind the two single reports."""
     out = alerts(rows, threshold).groupBy(day_of_week(tz), hour_of_day(tz)).agg(_count())

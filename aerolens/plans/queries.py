@@ -212,3 +212,15 @@ def replay_lake_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     dump = work_dir(spark, "replay-topic")
     TopicFiles(dump, "uav.readings.replay").write(messages)
     return spark.read.parquet(dump).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def archive_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per committed lake batch: files, rows, newest reading, commit time and lag."""
+    lines = read_table(spark, tables, LAKE_LINES).select("path", "line")
+    commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action", "batch_id", "modification_time")
+    return L.archive_lag(L.committed_lines(lines, commits), commits)
+
+
+def alert_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Lake alerts per 10-degree latitude/longitude cell, busiest first."""
+    return R.alert_hotspots(_lake(spark, tables), cell_degrees=10.0)
