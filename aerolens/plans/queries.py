@@ -14,7 +14,7 @@ from ..operators.decode import decode_messages
 from ..session import work_dir
 from ..sinks.files import write_report, write_table
 from ..sinks.topic import TopicFiles
-from ..sources.tables import ALERTS_TOPIC, LAKE_COMMITS, LAKE_LINES, READINGS_TOPIC, read_table
+from ..sources.tables import ALERTS_TOPIC, LAKE_COMMITS, LAKE_LINES, READINGS_TOPIC, read_spread, read_table
 from .reports_job import read_report, run_reports
 
 LAKE_VIEW = "lake_readings"
@@ -22,15 +22,20 @@ PARIS = "Europe/Paris"
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, READINGS_TOPIC)
+    """The readings topic, spread over the cluster when it arrives in few splits."""
+    return read_spread(spark, tables, READINGS_TOPIC)
 
 
 def _alert_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, ALERTS_TOPIC)
+    return read_spread(spark, tables, ALERTS_TOPIC)
+
+
+def _lines(spark: SparkSession, tables: str) -> DataFrame:
+    return read_spread(spark, tables, LAKE_LINES).select("path", "line")
 
 
 def _lake(spark: SparkSession, tables: str) -> DataFrame:
-    lines = read_table(spark, tables, LAKE_LINES).select("path", "line")
+    lines = _lines(spark, tables)
     commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action")
     return L.lake_rows(lines, commits)
 
@@ -92,7 +97,7 @@ def key_body_mismatch(spark: SparkSession, tables: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Per partition: offset range held and offsets missing inside it."""
-    return Q.offset_gaps(_readings(spark, tables))
+    return Q.offset_gaps(read_table(spark, tables, READINGS_TOPIC))
 
 
 def late_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,7 +117,7 @@ def deduplicate_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def deduplicate_alert_messages(spark: SparkSession, tables: str) -> DataFrame:
     """One row per distinct alerts-topic (key, value) pair, with its copies."""
-    return D.distinct_messages(_alert_topic(spark, tables))
+    return D.distinct_messages(read_table(spark, tables, ALERTS_TOPIC))
 
 
 def alert_idempotency_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -187,7 +192,7 @@ def run_alert_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 def lake_distinct_readings(spark: SparkSession, tables: str) -> DataFrame:
     """One row per distinct lake reading, with its copies across committed files."""
-    lines = read_table(spark, tables, LAKE_LINES).select("path", "line")
+    lines = _lines(spark, tables)
     commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action")
     return D.distinct_readings(L.lake_rows(lines, commits, provenance=False))
 
@@ -200,13 +205,13 @@ def lake_orphan_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def lake_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     """Field names and inferred types over the committed lake lines."""
-    lines = read_table(spark, tables, LAKE_LINES).select("path", "line")
+    lines = _lines(spark, tables)
     return L.infer_schema(lines, read_table(spark, tables, LAKE_COMMITS).select("path", "action"))
 
 
 def replay_lake_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the lake's readings as keyed messages to a topic dump and return them."""
-    lines = read_table(spark, tables, LAKE_LINES).select("path", "line")
+    lines = _lines(spark, tables)
     commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action")
     messages = A.encode_messages(L.lake_rows(lines, commits, provenance=False))
     dump = work_dir(spark, "replay-topic")
@@ -216,7 +221,7 @@ def replay_lake_to_topic(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Per committed lake batch: files, rows, newest reading, commit time and lag."""
-    lines = read_table(spark, tables, LAKE_LINES).select("path", "line")
+    lines = _lines(spark, tables)
     commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action", "batch_id", "modification_time")
     return L.archive_lag(L.committed_lines(lines, commits), commits)
 

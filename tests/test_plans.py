@@ -48,4 +48,13 @@ def test_reports_share_one_shuffle(spark, sf001):
     assert "isFinalPlan=true" in final and "Expand" in final
     # One scan and one aggregation shuffle serve all three reports.
     assert final.count("FileScan parquet") == 1
-    assert final.count("Exchange hashpartitioning") == 1
+    assert final.count("Exchange hashpartitioning(day_of_week") == 1
+
+
+def test_spread_only_when_under_partitioned(spark, sf001):
+    from aerolens.sources.tables import spread
+
+    small = spark.read.parquet(f"{sf001}/reading_messages.parquet")
+    assert spread(small, ("partition", "offset"), min_partitions=64).rdd.getNumPartitions() == 64
+    many = small.repartition(16)
+    assert spread(many, ("partition", "offset"), min_partitions=8) is many

@@ -1,5 +1,3 @@
-import math
-
 from pyspark.sql import functions as F
 
 from aerolens.operators.alerts import encode_messages
@@ -53,4 +51,3 @@ def test_work_dirs_live_under_the_checkpoint_folder(spark):
     base = shared_dir(spark)
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a != b and a.startswith(base) and b.startswith(base)
-    assert math.isfinite(len(base))
