@@ -25,8 +25,10 @@ JSON_WS = " \t\n\r"
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _INF = float("inf")
-# A bare non-finite number token (not valid JSON) after a colon, comma or bracket.
-_BARE_NON_FINITE = r"[:,\[][ \t\n\r]*[-+]?(NaN|Infinity|INF)"
+# A bare non-finite number token (not valid JSON): after a colon, comma or
+# bracket and before a comma, brace or bracket, so text inside a string such as
+# "x,NaN" does not match.
+_BARE_NON_FINITE = r"[:,\[][ \t\n\r]*[-+]?(NaN|Infinity|INF)[ \t\n\r]*[,}\]]"
 
 
 def message_text(value: Column) -> Column:
