@@ -40,6 +40,15 @@ def utc_weekday(ms: Column) -> Column:
     return F.when(ms.isNotNull(), name)
 
 
+def utc_date(ms: Column) -> Column:
+    """Calendar date of the instant in UTC; null for null.
+
+    Instants more than about 5.8 million years from 1970 have no Spark date
+    (a date is an int count of days) and give null too.
+    """
+    return F.date_from_unix_date(_floor_div(ms, MS_PER_DAY).try_cast("int"))
+
+
 def local_wall_clock(ms: Column, tz: str) -> Column:
     """Zone-less wall-clock time of the instant in zone ``tz``."""
     lo, hi = _ZONE_RANGE

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import zone_hour, zone_weekday
+from ..functions.time import utc_date, zone_hour, zone_weekday
 from ..schema import ALERT_THRESHOLD
 from .alerts import alerts, is_alert
 
@@ -114,6 +114,12 @@ def alert_hotspots(rows: DataFrame, cell_degrees: float = 10.0, threshold: float
     return busiest_first(out, ("latitude_cell", "longitude_cell"))
 
 
+def alerts_by_day(rows: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Alerts per UTC calendar day, in date order: the series behind the weekday report."""
+    out = alerts(rows, threshold).groupBy(utc_date(F.col("timestamp")).alias("day")).agg(_count())
+    return out.orderBy(F.col("day").asc_nulls_first())
+
+
 def alerts_by_weekday_and_hour(rows: DataFrame, threshold: float = ALERT_THRESHOLD, tz: str = "UTC") -> DataFrame:
     """Alerts per (weekday, hour) pair: the grid behind the two single reports."""
     out = alerts(rows, threshold).groupBy(day_of_week(tz), hour_of_day(tz)).agg(_count())

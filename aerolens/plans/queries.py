@@ -229,3 +229,8 @@ def archive_lag(spark: SparkSession, tables: str) -> DataFrame:
 def alert_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """Lake alerts per 10-degree latitude/longitude cell, busiest first."""
     return R.alert_hotspots(_lake(spark, tables), cell_degrees=10.0)
+
+
+def alerts_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Lake alerts per UTC calendar day, in date order."""
+    return R.alerts_by_day(_lake(spark, tables))

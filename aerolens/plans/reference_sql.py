@@ -63,6 +63,11 @@ SELECT CAST(hour(epoch_ms("timestamp")) AS INTEGER) AS hour_of_day, count(*) AS
 FROM lake WHERE dangerousity > 0.9 GROUP BY 1
 """
 
+ALERTS_BY_DAY = _WITH + """
+SELECT CAST(epoch_ms("timestamp") AS DATE) AS day, count(*) AS total_alerts
+FROM lake WHERE dangerousity > 0.9 GROUP BY 1
+"""
+
 ALERTS_BY_ALTITUDE = _WITH + """
 SELECT altitude, file_name, count(*) AS total_alerts
 FROM lake WHERE dangerousity > 0.9 GROUP BY 1, 2

@@ -24,6 +24,7 @@ PAIRS = {
     "alert_share_by_hour_of_day": (q.alert_share_by_hour_of_day, ref.ALERT_SHARE_BY_HOUR_OF_DAY),
     "lake_distinct_readings": (q.lake_distinct_readings, ref.LAKE_DISTINCT_READINGS),
     "run_alert_reports": (q.run_alert_reports, ref.RUN_ALERT_REPORTS),
+    "alerts_by_day": (q.alerts_by_day, ref.ALERTS_BY_DAY),
 }
 
 

@@ -91,3 +91,14 @@ def test_zone_reports_use_the_zone(lake):
     got = dict(_list(R.alerts_by_day_of_week(lake, tz="Europe/Paris")))
     # 1704067199999 is Sunday 23:59 in UTC but Monday 00:59 in Paris.
     assert got["Monday"] == 4 and "Sunday" not in got
+
+
+def test_alerts_by_day(spark, lake):
+    import datetime as dt
+
+    got = [(r.day, r.total_alerts) for r in R.alerts_by_day(lake).collect()]
+    assert got == [(None, 1), (dt.date(2023, 12, 31), 1), (dt.date(2024, 1, 1), 3), (dt.date(2024, 1, 2), 1)]
+    far = spark.createDataFrame([(-1,), (-(2**63),), (2**63 - 1,)], "ms bigint")
+    from aerolens.functions.time import utc_date
+
+    assert [r[0] for r in far.select(utc_date(F.col("ms"))).collect()] == [dt.date(1969, 12, 31), None, None]
