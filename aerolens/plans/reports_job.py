@@ -37,13 +37,16 @@ def run_reports(
     """Write ``<out>/<report>.csv`` for the four reports and return them as one table.
 
     The lake is scanned and decoded once: one grouping-sets aggregation builds
-    all four reports, the result is stored once under ``work`` (cutting the
-    lineage), and each CSV folder is then cut from that small table, busiest
-    first. Each folder is replaced; the four writes are not atomic as a set.
+    all four reports, the result is stored once under ``work`` partitioned by
+    report (cutting the lineage), and each CSV folder is then cut from its own
+    partition, busiest first. Each folder is replaced; the four writes are not
+    atomic as a set.
     """
     combined = alert_reports(rows, REPORTS, threshold, tz).select(*COMBINED.fieldNames())
-    write_table(combined, work)
-    stored = spark.read.schema(COMBINED).parquet(work)
+    # Partitioned by report, so each CSV below reads only its own report's files.
+    write_table(combined, work, partition_by=["report"])
+    # A partition column comes back last; restore the table's column order.
+    stored = spark.read.schema(COMBINED).parquet(work).select(*COMBINED.fieldNames())
     for r in REPORTS:
         keys = REPORT_KEYS[r]
         part = stored.where(F.col("report") == F.lit(r)).select(*keys, TOTAL)

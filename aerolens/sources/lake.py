@@ -40,6 +40,8 @@ def read_commit_log(spark: SparkSession, lake_path: str) -> DataFrame:
     repeat earlier entries, so each path is kept once with its earliest batch.
     Spark's file readers skip ``_spark_metadata`` folders, so the log is listed
     through Hadoop's text input instead; entries are still parsed by Spark.
+    Each log file is read whole by one task; compacted log files grow with the
+    number of committed files (about 200 bytes per file).
     """
     log_dir = f"{lake_path.rstrip('/')}/_spark_metadata"
     files = spark.sparkContext.wholeTextFiles(f"{log_dir}/[0-9]*")
