@@ -50,7 +50,7 @@ def _quoted(text: Column, name: str) -> Column:
     return text.rlike(f'"{name}"[ \\t\\n\\r]*:[ \\t\\n\\r]*"')
 
 
-def decode_json(df: DataFrame, text: Column, keep: list[str | Column], prefix: str = "") -> DataFrame:
+def decode_json(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFrame:
     """Decode ``text`` into the six reading columns, keeping ``keep`` in front.
 
     Two one-element ``inline`` generators fence the work. Catalyst does not
@@ -83,15 +83,10 @@ def decode_json(df: DataFrame, text: Column, keep: list[str | Column], prefix: s
         if f in DOUBLE_FIELDS:
             # Only the string "NaN" may stand for a number; quoted infinities do not fit.
             v = F.when((F.abs(v) == F.lit(_INF)) & _quoted(t, f), F.lit(None)).otherwise(v)
-        out.append(F.when(F.col("__valid"), v).alias(prefix + f))
+        out.append(F.when(F.col("__valid"), v).alias(f))
     return checked.select(*kept, F.inline(F.array(F.struct(*out))))
 
 
-def decode_value(df: DataFrame, keep: list[str | Column], value: str = "value") -> DataFrame:
-    """Decode a binary message value (read as UTF-8) into the reading columns."""
-    return decode_json(df, F.col(value).cast("string"), keep)
-
-
 def encode_key(id_col: Column) -> Column:
     """Message key: the id as decimal text, null when the id is null."""
     return id_col.cast("string")
