@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_codec import decode_json, message_text
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str | Column, ...] = ("partition", "offset")) -> DataFrame:
     """One row per message: ``keep`` columns then the six decoded reading fields.
 
     Never drops or fails a row; a body that is not one JSON object gives six nulls.

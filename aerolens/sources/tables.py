@@ -35,8 +35,13 @@ def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = No
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target, *keys)
 
