@@ -10,7 +10,7 @@ Spark's ``from_json`` already gives per-field results and one row per input;
 the guards below close the places where its parser is more lenient than
 strict JSON (single quotes, trailing text after the object, a byte-order mark,
 bare NaN/Infinity tokens and quoted infinities). The guards that need a regular
-expression only run for the rare rows holding a non-finite double.
+expression only run for the rare bodies that contain such a word.
 """
 
 from __future__ import annotations
@@ -69,13 +69,11 @@ def decode_json(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFr
     t = F.col("__text")
     j = F.col("__json")
     raw = {f: j[f] for f in READING_FIELDS}
-    non_finite = None
-    for f in DOUBLE_FIELDS:
-        cond = F.isnan(raw[f]) | (F.abs(raw[f]) == F.lit(_INF))
-        non_finite = cond if non_finite is None else (non_finite | cond)
-    # A row is one strict JSON object (checked next to the parse); bare
-    # NaN/Infinity tokens are looked for only when a non-finite value came out.
-    valid = F.col("__object") & ~F.coalesce(non_finite & t.rlike(_BARE_NON_FINITE), F.lit(False))
+    # A row is one strict JSON object (checked next to the parse) holding no
+    # bare NaN/Infinity token anywhere; the regular expression only runs on
+    # the rare bodies that contain such a word at all.
+    maybe_token = t.contains("NaN") | t.contains("Inf") | t.contains("INF")
+    valid = F.col("__object") & ~F.coalesce(maybe_token & t.rlike(_BARE_NON_FINITE), F.lit(False))
     checked = parsed.select(*kept, "__text", "__json", valid.alias("__valid"))
     out = []
     for f in READING_FIELDS:

@@ -46,6 +46,9 @@ CASES = [
     b'{"id":1,"note":"x,NaN","dangerousity":"NaN"}',
     b'{"id":1,"latitude":-Infinity,"dangerousity":0.95}',
     b'{"id":1,"latitude":[NaN],"dangerousity":"NaN"}',
+    b'{"id":1,"extra":NaN,"dangerousity":0.95}',
+    b'{"id":1,"extra":[1, -Infinity],"dangerousity":0.95}',
+    b'{"id":1,"note":"Info: NaN or not","dangerousity":0.95}',
 ]
 
 
