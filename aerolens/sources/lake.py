@@ -51,8 +51,11 @@ def read_commit_log(spark: SparkSession, lake_path: str) -> DataFrame:
         F.from_json("value", _LOG_ENTRY).alias("e"),
         F.regexp_extract(F.col("file_name"), r"^(\d+)", 1).cast("bigint").alias("batch_id"),
     )
+    # The log writes local URIs as scheme:///path while Spark's readers report
+    # scheme:/path; both name one file, so paths take the readers' form.
+    path = F.regexp_replace(F.col("e.path"), r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
     flat = entries.select(
-        F.col("e.path").alias("path"),
+        path.alias("path"),
         F.col("e.size").alias("size"),
         F.col("e.isDir").alias("is_dir"),
         F.col("e.modificationTime").alias("modification_time"),

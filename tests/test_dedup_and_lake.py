@@ -11,7 +11,7 @@ from aerolens.operators import lake as L
 from aerolens.operators.decode import decode_messages
 from aerolens.sources.lake import read_commit_log, read_lake_lines
 
-from .brute import canon, decode, rows
+from .brute import canon, decode
 from .golden import ROOT, lake_frames
 
 
@@ -126,5 +126,23 @@ def test_real_sink_folder_log(spark, tmp_dir):
     assert sorted(L.lake_rows(lines).select("id").rdd.flatMap(lambda r: r).collect()) == [1, 2]
     log = read_commit_log(spark, tmp_dir + "/lake")
     assert log.where(F.col("action") == "add").count() == log.count() >= 1
-    assert rows(L.orphan_files(spark.read.text(tmp_dir + "/lake/*.json").select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")), log.select("path")))[0][1] == 1
+    everything = spark.read.text(tmp_dir + "/lake/*.json").select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    orphans = L.orphan_files(everything, log.select("path")).collect()
+    assert [(r.path.rsplit("/", 1)[-1], r.lines) for r in orphans] == [("part-99999-stray-c000.json", 1)]
+
+
+def test_commit_log_across_compaction(spark, tmp_dir):
+    src = tmp_dir + "/src"
+    for i in range(12):
+        spark.createDataFrame([(i, 0.95)], "id int, dangerousity double").coalesce(1).write.mode("append").json(src)
+    q = (spark.readStream.schema("id int, dangerousity double").option("maxFilesPerTrigger", 1).json(src)
+         .writeStream.format("json").option("checkpointLocation", tmp_dir + "/ck").trigger(availableNow=True)
+         .start(tmp_dir + "/lake"))
+    q.awaitTermination()
+    assert any(name.endswith(".compact") for name in os.listdir(tmp_dir + "/lake/_spark_metadata"))
+    log = read_commit_log(spark, tmp_dir + "/lake").collect()
+    assert len(log) == len({r.path for r in log}) == 12
+    assert sorted(r.batch_id for r in log) == list(range(12))
+    lines = read_lake_lines(spark, tmp_dir + "/lake")
+    assert L.orphan_files(lines, spark.createDataFrame([(r.path,) for r in log], "path string")).count() == 0
