@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..schema import MESSAGE
 from .files import ONE_MINUTE
 
 
@@ -104,5 +105,9 @@ class TopicFiles:
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return write_topic_files(messages, self.path, self.topic, checkpoint, trigger)
 
+    def prepare(self, spark) -> None:
+        """Create the dump folder (with no messages) so readers can start before the first publish."""
+        spark.createDataFrame([], MESSAGE).write.mode("append").parquet(self.path)
+
     def write(self, messages: DataFrame) -> None:
         write_topic_files(messages, self.path, self.topic)

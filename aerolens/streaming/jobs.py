@@ -115,6 +115,10 @@ def start_pipeline(
     ]
     if bounded:
         queries[1].awaitTermination()
+    elif hasattr(alerts_sink, "prepare"):
+        # A file dump only exists once something is published; create it empty
+        # so the notifier can start now. Kafka topics exist beforehand.
+        alerts_sink.prepare(readings.sparkSession)
     notify_trigger = trigger if bounded else None
     queries.append(notify(alerts_source(), receiver, checkpoints["notify"], notify_trigger))
     if "monitor" in checkpoints:
