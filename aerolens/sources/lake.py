@@ -28,8 +28,17 @@ def read_lake_lines(spark: SparkSession, path: str, stream: bool = False, max_fi
 
 
 def read_all_lake_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``*.json`` file under the lake folder, listed or not (for audits)."""
-    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(path)
+    """Every ``*.json`` file under the lake folder, listed in the log or not (for audits).
+
+    Reading the folder itself would go through the sink's log; a glob over its
+    entries lists the files directly.
+    """
+    df = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(f"{path.rstrip('/')}/*")
+    )
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 

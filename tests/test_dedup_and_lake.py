@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aerolens.operators import dedup as D
 from aerolens.operators import lake as L
 from aerolens.operators.decode import decode_messages
-from aerolens.sources.lake import read_commit_log, read_lake_lines
+from aerolens.sources.lake import read_all_lake_lines, read_commit_log, read_lake_lines
 
 from .brute import canon, decode
 from .golden import ROOT, lake_frames
@@ -126,10 +126,16 @@ def test_real_sink_folder_log(spark, tmp_dir):
     assert sorted(L.lake_rows(lines).select("id").rdd.flatMap(lambda r: r).collect()) == [1, 2]
     log = read_commit_log(spark, tmp_dir + "/lake")
     assert log.where(F.col("action") == "add").count() == log.count() >= 1
-    everything = spark.read.text(tmp_dir + "/lake/*.json").select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    # A hand-copied file in a sub-folder is not in the log either.
+    os.makedirs(os.path.join(tmp_dir, "lake", "manual"))
+    with open(os.path.join(tmp_dir, "lake", "manual", "backfill.json"), "w") as fh:
+        fh.write('{"id": "4", "dangerousity": 0.5}\n\n')
+    assert L.lake_rows(read_lake_lines(spark, tmp_dir + "/lake")).count() == 2
+    everything = read_all_lake_lines(spark, tmp_dir + "/lake")
+    assert everything.count() == 5
     orphans = L.orphan_files(everything, log.select("path")).collect()
-    assert [(r.path.rsplit("/", 1)[-1], r.lines) for r in orphans] == [("part-99999-stray-c000.json", 1)]
+    assert sorted((r.path.rsplit("/", 1)[-1], r.lines) for r in orphans) == [
+        ("backfill.json", 2), ("part-99999-stray-c000.json", 1)]
 
 
 def test_commit_log_across_compaction(spark, tmp_dir):
