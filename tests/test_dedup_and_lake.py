@@ -152,3 +152,5 @@ def test_commit_log_across_compaction(spark, tmp_dir):
     assert sorted(r.batch_id for r in log) == list(range(12))
     lines = read_lake_lines(spark, tmp_dir + "/lake")
     assert L.orphan_files(lines, spark.createDataFrame([(r.path,) for r in log], "path string")).count() == 0
+    lag = L.archive_lag(lines, read_commit_log(spark, tmp_dir + "/lake")).collect()
+    assert [(r.batch_id, r.files, r.rows) for r in lag] == [(i, 1, 1) for i in range(12)]
