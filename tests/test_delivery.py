@@ -75,3 +75,45 @@ def test_failed_send_fails_the_batch(spark):
     with pytest.raises(Exception):
         WebhookReceiver("http://receiver.invalid/hook", max_senders=1, max_retries=0,
                         transport=Scripted([400] * 8)).deliver(batch, 0)
+
+
+class Flaky(FolderTransport):
+    """Refuses every request (400) while a marker file exists, then accepts."""
+
+    def __init__(self, folder, marker):
+        super().__init__(folder)
+        self.marker = marker
+
+    def __call__(self, url, body, headers, timeout):
+        if os.path.exists(self.marker):
+            return 400, None
+        return super().__call__(url, body, headers, timeout)
+
+
+def test_notify_stream_fails_then_resends_on_restart(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from aerolens.schema import MESSAGE
+    from aerolens.sinks.files import BOUNDED
+    from aerolens.sources.topic import read_topic_files
+    from aerolens.streaming.jobs import notify
+
+    # Made-up alert bodies for the test.
+    bodies = [b'{"id":%d,"dangerousity":0.95}' % i for i in range(6)] + [b"test", b"{}"]
+    msgs = spark.createDataFrame([(None, b, "uav.alerts", 0, i, None, 1) for i, b in enumerate(bodies)], MESSAGE)
+    topic, ck, got = tmp_dir + "/topic", tmp_dir + "/ck", os.path.join(tmp_dir, "received")
+    os.makedirs(got)
+    marker = os.path.join(tmp_dir, "refuse")
+    open(marker, "w").close()
+    msgs.where(F.col("offset") < 4).write.parquet(topic)
+    receiver = WebhookReceiver("http://receiver.invalid/hook", max_senders=2, max_retries=0, transport=Flaky(got, marker))
+    with pytest.raises(Exception):
+        notify(read_topic_files(spark, topic), receiver, ck, BOUNDED).awaitTermination()
+    assert os.listdir(got) == []
+    os.remove(marker)
+    notify(read_topic_files(spark, topic), receiver, ck, BOUNDED).awaitTermination()
+    assert len(os.listdir(got)) == 4
+    msgs.where(F.col("offset") >= 4).write.mode("append").parquet(topic)
+    notify(read_topic_files(spark, topic), receiver, ck, BOUNDED).awaitTermination()
+    # "test" and "{}" decode to the same all-null reading, hence one key for both.
+    assert len(os.listdir(got)) == 7
