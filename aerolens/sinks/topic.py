@@ -11,8 +11,19 @@ from .files import ONE_MINUTE
 
 
 def topic_sink_options(servers: str, topic: str, **extra: str) -> dict[str, str]:
-    """Options for Spark's Kafka sink (at-least-once publishing)."""
-    opts = {"kafka.bootstrap.servers": servers, "topic": topic}
+    """Options for Spark's Kafka sink.
+
+    Publishing stays at least once (a retried task sends its rows again), but
+    the idempotent producer and acknowledgement by all in-sync replicas keep
+    broker-side retries from adding copies or losing acknowledged messages.
+    ``extra`` overrides any of these.
+    """
+    opts = {
+        "kafka.bootstrap.servers": servers,
+        "topic": topic,
+        "kafka.enable.idempotence": "true",
+        "kafka.acks": "all",
+    }
     opts.update({k: str(v) for k, v in extra.items()})
     return opts
 

@@ -36,7 +36,9 @@ def test_topic_options():
     assert opts["subscribe"] == "uav.readings" and opts["startingOffsets"] == "earliest"
     assert opts["failOnDataLoss"] == "false" and opts["minPartitions"] == "24"
     assert "group.id" not in opts and "kafka.group.id" not in opts
-    assert topic_sink_options("b1:9092", "uav.alerts")["topic"] == "uav.alerts"
+    sink = topic_sink_options("b1:9092", "uav.alerts")
+    assert sink["topic"] == "uav.alerts" and sink["kafka.acks"] == "all"
+    assert topic_sink_options("b1:9092", "t", **{"kafka.acks": "1"})["kafka.acks"] == "1"
 
 
 def test_object_store_conf():
