@@ -106,6 +106,7 @@ def test_schema_inference(spark, data_root, folder):
 
 
 def test_schema_inference_small(spark):
+    # Made-up lake lines for the test, including a blank and a non-JSON line.
     df = spark.createDataFrame(
         [("p", '{"a":1,"b":1,"c":1,"d":null}'), ("p", '{"a":2,"b":2.5,"c":"NaN"}'), ("p", "{}"), ("p", ""), ("p", "junk")],
         "path string, line string",
