@@ -80,6 +80,20 @@ def _send_partition(rows: Iterable, url: str, transport: Transport, max_retries:
                  timeout_s, headers)
 
 
+def _send_batches(batches, url: str, transport: Transport, max_retries: int, backoff_s: float, timeout_s: float,
+                  headers: dict | None):
+    """Send each row of each Arrow batch; yield the accepted rows with their status."""
+    import pandas as pd
+
+    for pdf in batches:
+        statuses = [
+            send_one(url, p.encode("utf-8"), k, transport, max_retries, backoff_s, timeout_s, headers)
+            for p, k in zip(pdf["payload"], pdf["delivery_key"])
+        ]
+        yield pd.DataFrame({"partition": pdf["partition"], "offset": pdf["offset"],
+                            "delivery_key": pdf["delivery_key"], "status": pd.Series(statuses, dtype="int32")})
+
+
 class WebhookReceiver:
     """POST each payload as ``application/json`` from the executors.
 
@@ -88,10 +102,13 @@ class WebhookReceiver:
     Retry-After); anything else, or running out of retries, fails the task and
     so the micro-batch, which is then re-run from the checkpoint. At most
     ``max_senders`` tasks post at the same time, which bounds the request rate.
+    With ``log_to`` every accepted notification is also recorded as
+    (partition, offset, delivery_key, status) under ``<log_to>/batch=<id>``.
     """
 
     def __init__(self, url: str, max_senders: int = 4, max_retries: int = 5, backoff_s: float = 0.5,
-                 timeout_s: float = 10.0, headers: dict | None = None, transport: Transport | None = None):
+                 timeout_s: float = 10.0, headers: dict | None = None, transport: Transport | None = None,
+                 log_to: str | None = None):
         self.url = url
         self.max_senders = max_senders
         self.max_retries = max_retries
@@ -99,22 +116,24 @@ class WebhookReceiver:
         self.timeout_s = timeout_s
         self.headers = headers
         self.transport = transport or http_post
+        self.log_to = log_to.rstrip("/") if log_to else None
+
+    def _options(self) -> dict:
+        return dict(url=self.url, transport=self.transport, max_retries=self.max_retries, backoff_s=self.backoff_s,
+                    timeout_s=self.timeout_s, headers=self.headers)
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("payload", "delivery_key")
+        rows = batch.select("partition", "offset", "payload", "delivery_key")
         # Hash placement keeps a retried batch's split identical.
         rows = rows.repartition(self.max_senders, "delivery_key")
-        rows.foreachPartition(
-            functools.partial(
-                _send_partition,
-                url=self.url,
-                transport=self.transport,
-                max_retries=self.max_retries,
-                backoff_s=self.backoff_s,
-                timeout_s=self.timeout_s,
-                headers=self.headers,
-            )
+        if self.log_to is None:
+            rows.foreachPartition(functools.partial(_send_partition, **self._options()))
+            return
+        sent = rows.mapInPandas(
+            functools.partial(_send_batches, **self._options()),
+            "partition int, offset bigint, delivery_key string, status int",
         )
+        sent.write.mode("overwrite").parquet(f"{self.log_to}/batch={batch_id}")
 
 
 class OutboxReceiver:

@@ -117,3 +117,15 @@ def test_notify_stream_fails_then_resends_on_restart(spark, tmp_dir):
     notify(read_topic_files(spark, topic), receiver, ck, BOUNDED).awaitTermination()
     # "test" and "{}" decode to the same all-null reading, hence one key for both.
     assert len(os.listdir(got)) == 7
+
+
+def test_webhook_delivery_log(spark, tmp_dir):
+    rows = [(i % 3, i, payload_json(f"Alert {i}"), f"key{i}") for i in range(12)]
+    batch = spark.createDataFrame(rows, "partition int, offset bigint, payload string, delivery_key string")
+    sent_dir, log = os.path.join(tmp_dir, "sent"), tmp_dir + "/log"
+    os.makedirs(sent_dir)
+    receiver = WebhookReceiver("http://receiver.invalid/hook", max_senders=3, transport=FolderTransport(sent_dir), log_to=log)
+    receiver.deliver(batch, 7)
+    got = spark.read.parquet(log).collect()
+    assert sorted((r.partition, r.offset, r.status, r.batch) for r in got) == sorted((i % 3, i, 200, 7) for i in range(12))
+    assert len(os.listdir(sent_dir)) == 12
