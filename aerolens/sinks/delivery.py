@@ -90,7 +90,7 @@ def _send_batches(batches, url: str, transport: Transport, max_retries: int, bac
             send_one(url, p.encode("utf-8"), k, transport, max_retries, backoff_s, timeout_s, headers)
             for p, k in zip(pdf["payload"], pdf["delivery_key"])
         ]
-        yield pd.DataFrame({"partition": pdf["partition"], "offset": pdf["offset"],
+        yield pd.DataFrame({"partition": pdf["partition"], "offset": pdf["offset"], "payload": pdf["payload"],
                             "delivery_key": pdf["delivery_key"], "status": pd.Series(statuses, dtype="int32")})
 
 
@@ -103,7 +103,8 @@ class WebhookReceiver:
     so the micro-batch, which is then re-run from the checkpoint. At most
     ``max_senders`` tasks post at the same time, which bounds the request rate.
     With ``log_to`` every accepted notification is also recorded as
-    (partition, offset, delivery_key, status) under ``<log_to>/batch=<id>``.
+    (partition, offset, payload, delivery_key, status) under
+    ``<log_to>/batch=<id>``, replaced if the batch is re-run.
     """
 
     def __init__(self, url: str, max_senders: int = 4, max_retries: int = 5, backoff_s: float = 0.5,
@@ -131,7 +132,7 @@ class WebhookReceiver:
             return
         sent = rows.mapInPandas(
             functools.partial(_send_batches, **self._options()),
-            "partition int, offset bigint, delivery_key string, status int",
+            "partition int, offset bigint, payload string, delivery_key string, status int",
         )
         sent.write.mode("overwrite").parquet(f"{self.log_to}/batch={batch_id}")
 
