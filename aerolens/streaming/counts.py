@@ -134,13 +134,17 @@ def current_counts(spark: SparkSession, out: str, reports: tuple[str, ...], with
     if snap is not None:
         upto, base = snap
         changes = changes.where(F.col("batch_id") > F.lit(upto)).unionByName(base.withColumn("batch_id", F.lit(upto)))
-    latest = changes.groupBy("report", *keys).agg(F.max_by(F.col(TOTAL), F.col("batch_id")).alias(TOTAL))
-    if TOTAL not in reports or not with_total_row:
-        return latest
-    others = latest.where(F.col("report") != F.lit(TOTAL))
-    total = latest.where(F.col("report") == F.lit(TOTAL)).agg(F.coalesce(F.sum(TOTAL), F.lit(0)).cast("bigint").alias(TOTAL))
-    total = total.select(F.lit(TOTAL).alias("report"), *[F.lit(None).cast(_KEY_TYPES[k]).alias(k) for k in keys], TOTAL)
-    return others.unionByName(total)
+    if TOTAL in reports and with_total_row:
+        # A zero total at batch -1: any real total row is newer and wins, so the
+        # total is present (0) even before the first alert, in one aggregation.
+        zero = spark.range(1).select(
+            F.lit(TOTAL).alias("report"),
+            *[F.lit(None).cast(_KEY_TYPES[k]).alias(k) for k in keys],
+            F.lit(0).cast("bigint").alias(TOTAL),
+            F.lit(-1).cast("bigint").alias("batch_id"),
+        )
+        changes = changes.unionByName(zero)
+    return changes.groupBy("report", *keys).agg(F.max_by(F.col(TOTAL), F.col("batch_id")).alias(TOTAL))
 
 
 def single_report(counts: DataFrame, report: str) -> DataFrame:
