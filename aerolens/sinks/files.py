@@ -34,12 +34,14 @@ def write_lake(
     trigger: dict | None = None,
     partition_by: list[str] | None = None,
     fmt: str = "json",
+    max_records_per_file: int | None = None,
 ) -> StreamingQuery:
     """Append readings to the lake as JSON Lines files, committing each batch to its log.
 
     The commit log (``_spark_metadata``) makes a batch visible only once all its
     files are written, so readers never see a failed attempt's files. The
-    checkpoint must live outside the lake folder.
+    checkpoint must live outside the lake folder. ``max_records_per_file``
+    splits a large task's output into several files of bounded size.
     """
     if checkpoint.rstrip("/").startswith(path.rstrip("/") + "/"):
         raise ValueError("keep the checkpoint outside the lake folder")
@@ -50,6 +52,8 @@ def write_lake(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or ONE_MINUTE))
     )
+    if max_records_per_file:
+        w = w.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w.start(path)

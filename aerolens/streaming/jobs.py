@@ -17,12 +17,14 @@ from ..sinks.console import print_batch
 from ..sinks.files import ONE_MINUTE, write_lake
 
 
-def archive(messages: DataFrame, lake: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def archive(messages: DataFrame, lake: str, checkpoint: str, trigger: dict | None = None,
+            max_records_per_file: int | None = None) -> StreamingQuery:
     """Land every reading in the lake: nothing filtered, deduplicated or reordered.
 
     An undecodable message becomes an all-null row (``{}`` in the lake).
     """
-    return write_lake(decode_messages(messages, keep=()), lake, checkpoint, trigger or ONE_MINUTE)
+    return write_lake(decode_messages(messages, keep=()), lake, checkpoint, trigger or ONE_MINUTE,
+                      max_records_per_file=max_records_per_file)
 
 
 def routed_messages(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
