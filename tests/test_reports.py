@@ -5,6 +5,7 @@ from aerolens.operators import reports as R
 from aerolens.operators.lake import lake_rows
 from aerolens.functions.time import zone_hour, zone_weekday
 
+from .brute import canon
 from .golden import EXPECTED, lake_frames
 
 
@@ -102,3 +103,13 @@ def test_alerts_by_day(spark, lake):
     from aerolens.functions.time import utc_date
 
     assert [r[0] for r in far.select(utc_date(F.col("ms"))).collect()] == [dt.date(1969, 12, 31), None, None]
+
+
+def test_altitude_band_edges(spark):
+    from aerolens.operators.reports import altitude_band
+
+    values = [0.0, -0.0, 999.99, 1000.0, 11999.5, -1.0, 1e300, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "altitude double")
+    got = [r[0] for r in df.select(altitude_band(1000.0)).collect()]
+    expected = [0.0, 0.0, 0.0, 1000.0, 11000.0, -1000.0, 1e300, float("nan"), None]
+    assert [canon(v) for v in got] == [canon(v) for v in expected]
