@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from aerolens.operators.alerts import encode_messages
@@ -25,7 +27,9 @@ def test_synthetic_stream_runs(spark, tmp_dir):
          .writeStream.format("memory").queryName("synthetic_msgs")
          .option("checkpointLocation", tmp_dir + "/ck").trigger(processingTime="1 second").start())
     try:
-        q.awaitTermination(6)
+        deadline = time.time() + 60
+        while spark.table("synthetic_msgs").count() == 0 and time.time() < deadline:
+            q.awaitTermination(1)
     finally:
         q.stop()
     assert spark.table("synthetic_msgs").count() > 0
