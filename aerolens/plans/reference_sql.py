@@ -123,3 +123,22 @@ SELECT path, count(*) AS lines, sum(octet_length(encode(line)) + 1) AS bytes
 FROM lake_lines WHERE path NOT IN (SELECT path FROM lake_commits)
 GROUP BY path
 """
+
+# Field types merged over all committed object lines: integers give bigint
+# (DuckDB reports UBIGINT, BIGINT or, when signs mix, HUGEINT), any fraction or
+# exponent gives double, and strings, mixed kinds or only nulls give string.
+LAKE_SCHEMA_INFERENCE = """
+WITH committed AS (
+    SELECT line FROM lake_lines
+    WHERE path IN (SELECT path FROM lake_commits WHERE action = 'add')
+      AND trim(line, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+),
+objs AS (SELECT line::JSON AS j FROM committed WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+merged AS (SELECT json_group_structure(j) AS s FROM objs)
+SELECT k.key AS column_name,
+       CASE json_extract_string(s, '$."' || k.key || '"')
+            WHEN 'UBIGINT' THEN 'bigint' WHEN 'BIGINT' THEN 'bigint' WHEN 'HUGEINT' THEN 'bigint'
+            WHEN 'DOUBLE' THEN 'double'
+            ELSE 'string' END AS data_type
+FROM merged, json_each(merged.s) AS k
+"""

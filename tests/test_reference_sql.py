@@ -25,6 +25,7 @@ PAIRS = {
     "lake_distinct_readings": (q.lake_distinct_readings, ref.LAKE_DISTINCT_READINGS),
     "run_alert_reports": (q.run_alert_reports, ref.RUN_ALERT_REPORTS),
     "alerts_by_day": (q.alerts_by_day, ref.ALERTS_BY_DAY),
+    "lake_schema_inference": (q.lake_schema_inference, ref.LAKE_SCHEMA_INFERENCE),
 }
 
 
