@@ -108,6 +108,22 @@ UNION ALL
 SELECT 'alerts_by_altitude', NULL, NULL, altitude, file_name, count(*) FROM alerts GROUP BY 4, 5
 """
 
+ALERT_HOTSPOTS = _WITH + """
+SELECT floor(latitude / 10.0) * 10.0 AS latitude_cell, floor(longitude / 10.0) * 10.0 AS longitude_cell,
+       count(*) AS total_alerts
+FROM lake WHERE dangerousity > 0.9 GROUP BY 1, 2
+"""
+
+ARCHIVE_LAG = _WITH + """,
+per_file AS (SELECT input_file_name AS path, count(*) AS rows_in_file, max("timestamp") AS newest FROM lake GROUP BY 1)
+SELECT c.batch_id, count(*) AS files, coalesce(sum(p.rows_in_file), 0) AS rows,
+       max(p.newest) AS newest_reading_ms, max(c.modification_time) AS committed_ms,
+       max(c.modification_time) - max(p.newest) AS lag_ms
+FROM lake_commits AS c LEFT JOIN per_file AS p ON c.path = p.path
+WHERE c.action = 'add'
+GROUP BY c.batch_id
+"""
+
 TOPIC_OFFSET_GAPS = """
 SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
        max("offset") - min("offset") + 1 - count(*) AS missing_offsets

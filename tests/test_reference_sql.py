@@ -26,6 +26,8 @@ PAIRS = {
     "run_alert_reports": (q.run_alert_reports, ref.RUN_ALERT_REPORTS),
     "alerts_by_day": (q.alerts_by_day, ref.ALERTS_BY_DAY),
     "lake_schema_inference": (q.lake_schema_inference, ref.LAKE_SCHEMA_INFERENCE),
+    "alert_hotspots": (q.alert_hotspots, ref.ALERT_HOTSPOTS),
+    "archive_lag": (q.archive_lag, ref.ARCHIVE_LAG),
 }
 
 
