@@ -58,3 +58,40 @@ def test_breakdowns_sum_to_total_and_ignore_partitioning(spark, rows, parts):
     for report in (R.BY_DAY, R.BY_HOUR, R.BY_ALTITUDE):
         assert sum(r[-1] for r in combined if r[0] == report) == total
     assert sum(r.total_alerts for r in R.alerts_by_weekday_and_hour(df).collect()) == total
+
+
+json_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**70), 2**70), st.floats(allow_nan=False, allow_infinity=False),
+    st.sampled_from(["NaN", "0.95", "high", "Infinity", ""]), st.lists(st.integers(), max_size=2),
+)
+field_names = st.sampled_from(["id", "timestamp", "latitude", "longitude", "altitude", "dangerousity", "ID", "x"])
+bodies = st.dictionaries(field_names, json_values, max_size=7).map(lambda d: __import__("json").dumps(d).encode())
+damage = st.sampled_from(["none", "truncate", "bom", "trailing", "array", "spaces", "single_quotes"])
+
+
+def _damaged(body: bytes, how: str) -> bytes:
+    if how == "truncate":
+        return body[: max(0, len(body) - 3)]
+    if how == "bom":
+        return b"\xef\xbb\xbf" + body
+    if how == "trailing":
+        return body + b" x"
+    if how == "array":
+        return b"[" + body + b"]"
+    if how == "spaces":
+        return b" \t\r\n" + body + b"\r\n"
+    if how == "single_quotes":
+        return body.replace(b'"', b"'")
+    return body
+
+
+@SETTINGS
+@given(st.lists(st.tuples(bodies, damage), min_size=1, max_size=40))
+def test_random_bodies_decode_like_the_rule(spark, cases):
+    from .brute import decode
+
+    # Made-up message bodies, some deliberately damaged, for the test.
+    values = [_damaged(b, how) for b, how in cases]
+    msgs = spark.createDataFrame([(None, v, "t", 0, i, None, 1) for i, v in enumerate(values)], MESSAGE)
+    got = decode_messages(msgs, keep=("offset",)).orderBy("offset").collect()
+    assert [[canon(x) for x in tuple(r)[1:]] for r in got] == [[canon(x) for x in decode(v)] for v in values]
