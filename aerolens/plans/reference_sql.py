@@ -68,6 +68,19 @@ SELECT CAST(epoch_ms("timestamp") AS DATE) AS day, count(*) AS total_alerts
 FROM lake WHERE dangerousity > 0.9 GROUP BY 1
 """
 
+# Europe/Paris wall clock: the UTC instant, then that zone's local time.
+_PARIS = """timezone('Europe/Paris', timezone('UTC', epoch_ms("timestamp")))"""
+
+ALERTS_BY_DAY_OF_WEEK_IN_ZONE = _WITH + f"""
+SELECT dayname({_PARIS}) AS day_of_week, count(*) AS total_alerts
+FROM lake WHERE dangerousity > 0.9 GROUP BY 1
+"""
+
+ALERTS_BY_HOUR_OF_DAY_IN_ZONE = _WITH + f"""
+SELECT CAST(hour({_PARIS}) AS INTEGER) AS hour_of_day, count(*) AS total_alerts
+FROM lake WHERE dangerousity > 0.9 GROUP BY 1
+"""
+
 ALERTS_BY_ALTITUDE = _WITH + """
 SELECT altitude, file_name, count(*) AS total_alerts
 FROM lake WHERE dangerousity > 0.9 GROUP BY 1, 2

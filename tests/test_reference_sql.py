@@ -28,6 +28,8 @@ PAIRS = {
     "lake_schema_inference": (q.lake_schema_inference, ref.LAKE_SCHEMA_INFERENCE),
     "alert_hotspots": (q.alert_hotspots, ref.ALERT_HOTSPOTS),
     "archive_lag": (q.archive_lag, ref.ARCHIVE_LAG),
+    "alerts_by_day_of_week_in_zone": (q.alerts_by_day_of_week_in_zone, ref.ALERTS_BY_DAY_OF_WEEK_IN_ZONE),
+    "alerts_by_hour_of_day_in_zone": (q.alerts_by_hour_of_day_in_zone, ref.ALERTS_BY_HOUR_OF_DAY_IN_ZONE),
 }
 
 
