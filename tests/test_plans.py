@@ -58,3 +58,15 @@ def test_spread_only_when_under_partitioned(spark, sf001):
     assert spread(small, ("partition", "offset"), min_partitions=64).rdd.getNumPartitions() == 64
     many = small.repartition(16)
     assert spread(many, ("partition", "offset"), min_partitions=8) is many
+
+
+def test_spread_keeps_results(spark, data_root):
+    import os
+
+    from aerolens.operators.decode import decode_messages
+    from aerolens.sources.tables import spread
+
+    from .brute import rows
+
+    src = spark.read.parquet(os.path.join(data_root, "odd", "reading_messages.parquet"))
+    assert rows(decode_messages(spread(src, ("partition", "offset"), min_partitions=16))) == rows(decode_messages(src))
