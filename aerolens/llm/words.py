@@ -1,12 +1,12 @@
 """Words of whole texts as 64-bit hashes, computed for an Arrow column at a time.
 
-A word is a run of bytes other than space and 0x09-0x0D, with A-Z lower-cased.
+A word is a run of bytes other than space and 0x09-0x0D, with A-Z in lower case unless asked otherwise.
 Text stays in Arrow's UTF-8 buffer; no Python string is made for a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +20,9 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
 _LOWER += np.uint64(1)
+_AS_IS = _LOWER.copy()
+_LOWER[65:91] += np.uint64(32)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,6 +51,7 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    spans: Callable[[np.ndarray, np.ndarray], np.ndarray]  # hashes of any byte ranges of data
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -80,9 +82,13 @@ def pieces(offsets: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int,
 
 
 class WordReader:
-    """Cuts columns into words; keeps the power tables between calls."""
+    """Cuts columns into words; keeps the power tables between calls.
+
+    With ``lower`` false, words that differ in case are different.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, lower: bool = True) -> None:
+        self._codes = _LOWER if lower else _AS_IS
         self._up = self._down = np.zeros(0, np.uint64)
 
     def _tables(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +114,12 @@ class WordReader:
         start, end = np.flatnonzero(start[:n]), np.flatnonzero(end)
         up, down = self._tables(n + 1)
         total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_LOWER[data] * up[:n], out=total[1:])
-        hashed = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
-        return Words(row, data, offsets, start, end, hashed, np.searchsorted(start, offsets))
+        np.cumsum(self._codes[data] * up[:n], out=total[1:])
+
+        def spans(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+        return Words(row, data, offsets, start, end, spans(start, end), np.searchsorted(start, offsets), spans)
 
 
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
