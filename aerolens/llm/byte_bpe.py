@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ REMEMBERED = 400_000
 # Characters cut into pieces at once.
 AT_ONCE = 1 << 20
 _NEVER = 1 << 40
-_ID = Struct("<i").pack
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -161,11 +159,11 @@ class Piece:
         """The encoding of all bytes as little-endian 32-bit ids."""
         whole = self.merges.ranks.get(self.data)
         if whole is not None:
-            return _ID(whole)
+            return whole.to_bytes(4, "little")
         out, at, last, size = b"", len(self.data), self.last, self.merges.size
         while at:
             token = last[at - 1]
-            out = _ID(token) + out
+            out = token.to_bytes(4, "little") + out
             at -= size[token]
         return out
 
@@ -188,7 +186,7 @@ class Encoder:
         for data, piece in sorted([(p.encode("utf-8", "surrogatepass"), p) for p in pieces if p not in known]):
             token = whole(data)
             if token is not None:
-                known[piece] = _ID(token)
+                known[piece] = token.to_bytes(4, "little")
                 continue
             size = 0
             for a, b in zip(data, before):

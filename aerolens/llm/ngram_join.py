@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
+from .linking import link_groups
 from .stored import stored
 from .words import WordReader, mix, windows
 
@@ -185,32 +186,21 @@ def similar_sets(texts: DataFrame, sets: DataFrame, counts: DataFrame, width: in
     prefixes = texts.select("text").mapInArrow(_prefixes(width, percent, counted, levels), "gram long, key long, size int, place int")
     # Copies have the same prefix; they fold into one row before and after the shuffle.
     met = prefixes.groupBy("gram", "key").agg(F.first("size").alias("size"), F.first("place").alias("place"))
-    met = stored(met, "prefixes")
-    hubs = met.groupBy("gram").agg(F.min(F.struct("place", "key", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = stored(met.join(hubs.drop("n"), "gram"), "meetings")
 
-    def can_link(a: str, b: str) -> F.Column:
-        left = lambda x: F.col(f"{x}.size") - F.col(f"{x}.place")
-        return F.least(left(a), left(b)) * (100 + percent) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * percent
+    def may_link(a: str, b: str) -> F.Column:
+        left = [F.col(f"{x}.size") - F.col(f"{x}.place") for x in (a, b)]
+        return F.least(*left) * (100 + percent) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * percent
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "pairs")
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         wanted = sets.join(keys, "key").groupBy("key").agg(F.min("text_key").alias("text_key")).select("text_key").distinct()
         rows = texts.join(wanted, "text_key", "left_semi").select("text").mapInArrow(_rows(width), "key long, grams binary")
         rows = stored(rows.groupBy("key").agg(F.first("grams").alias("grams")), "rows")
         sides = pairs.join(rows.withColumnsRenamed({"key": "a", "grams": "grams_a"}), "a").join(rows.withColumnsRenamed({"key": "b", "grams": "grams_b"}), "b")
-        return stored(sides.select("a", "b", "grams_a", "grams_b").mapInArrow(_product(percent), "a long, b long"), "links")
-
-    member = met.select("hub", F.struct("place", "key", "size").alias("own"))
-    links = linked(member.where(can_link("hub", "own")).select(F.col("hub.key").alias("a"), F.col("own.key").alias("b")))
-    labels = components(links).withColumnRenamed("node", "key")
-    met = met.drop("hub").join(labels, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    apart = met.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("gram")
-    met = stored(met.join(apart, "gram"), "apart")
-    one, two = (met.select("gram", F.struct("place", "key", "size").alias(x), F.col("root").alias(f"root_{x}")) for x in ("one", "two"))
-    across = one.join(two, "gram").where(F.col("root_one") < F.col("root_two")).where(can_link("one", "two"))
-    return links.unionByName(linked(across.select(F.col("one.key").alias("a"), F.col("two.key").alias("b"))))
+        return sides.select("a", "b", "grams_a", "grams_b").mapInArrow(_product(percent), "a long, b long")
+
+    # In this order of fields a group's hub is the document with the fewest rarer n-grams.
+    return link_groups(met.select(F.col("gram").alias("group"), F.struct("place", "key", "size").alias("own")), may_link, linked)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
