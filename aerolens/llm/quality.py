@@ -143,3 +143,16 @@ def judge(docs: DataFrame, model: QualityModel, least: float = LEAST_QUALITY) ->
     """
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, quality double, kept boolean"
     return docs.select("doc_id", "text").mapInArrow(_judge(model, least), schema)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = LEAST_QUALITY) -> DataFrame:
+    """``docs`` with all its columns, without the rows that ``judge`` doesn't keep."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            only_text = pa.record_batch([batch["text"]], ["text"])
+            kept = [judged["kept"] for judged in _judge(model, least)(iter([only_text]))]
+            if kept:
+                yield batch.filter(pa.chunked_array(kept).combine_chunks())
+
+    return docs.mapInArrow(run, docs.schema)

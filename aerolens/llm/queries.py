@@ -11,9 +11,11 @@ from ..session import work_dir
 from ..sources.tables import read_table
 from . import language, quality
 from .byte_bpe import encode_documents
+from .decontaminate import find_leaks
 from .licences import scan_licences
 from .line_dedup import drop_repeated_lines
 from .ngram_join import similar_documents
+from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .warc import assemble, read_records, write_captures
 
@@ -28,6 +30,11 @@ def documents_by_ngram_similarity(spark: SparkSession, folder: str) -> DataFrame
     return similar_documents(read_table(spark, folder, "documents"), width=3, percent=90)
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's tokens, and how many are left once personal data is masked."""
+    return count_tokens(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both to compare runs by."""
     encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
@@ -35,6 +42,11 @@ def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the benchmark items found in documents, copied or reworded."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as searchable token files and list from them where each document's ids are."""
     path = work_dir(spark, "token-files")
