@@ -193,8 +193,10 @@ def similar_sets(texts: DataFrame, sets: DataFrame, counts: DataFrame, width: in
 
     def linked(pairs: DataFrame) -> DataFrame:
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = sets.join(keys, "key").groupBy("key").agg(F.min("text_key").alias("text_key")).select("text_key").distinct()
-        rows = texts.join(wanted, "text_key", "left_semi").select("text").mapInArrow(_rows(width), "key long, grams binary")
+        # One document stands for all that have the same n-grams.
+        wanted = sets.join(keys, "key").groupBy("key").agg(F.min(F.struct("text_key", "doc_id")).alias("of")).select("of.*")
+        one = (texts["text_key"] == wanted["text_key"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"])
+        rows = texts.join(wanted, one, "left_semi").select("text").mapInArrow(_rows(width), "key long, grams binary")
         rows = stored(rows.groupBy("key").agg(F.first("grams").alias("grams")), "rows")
         sides = pairs.join(rows.withColumnsRenamed({"key": "a", "grams": "grams_a"}), "a").join(rows.withColumnsRenamed({"key": "b", "grams": "grams_b"}), "b")
         return sides.select("a", "b", "grams_a", "grams_b").mapInArrow(_product(percent), "a long, b long")
@@ -219,7 +221,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = stored(texts.mapInArrow(_describe(width), "doc_id long, text_key long, size long, key long"), "sets")
     sets = found.where("text_key is not null")
-    links = similar_sets(texts, sets.where("size > 0").select("key", "text_key"), found.where("text_key is null").select("key", "size"), width, percent)
+    links = similar_sets(texts, sets.where("size > 0").select("key", "text_key", "doc_id"), found.where("text_key is null").select("key", "size"), width, percent)
     ids = sets.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     roots = ids.where("key is not null").join(components(links).withColumnRenamed("node", "key"), "key", "left")
     roots = roots.select("key", "first_id", F.coalesce("root", "key").alias("root"))
