@@ -30,6 +30,8 @@ BITS_APART = 3
 # SimHash bits are dealt into two blocks more than may differ, so that two blocks are always equal.
 BLOCKS = BITS_APART + 2
 SIMILARITY = 0.9
+FILTER_BITS = 20
+PLACES = 0xC2B2AE3D27D4EB4F  # its powers weigh a line's words by place
 
 
 def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,18 +54,15 @@ def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row for each line: key (null for lines left alone), SimHash and number of words."""
-    up = powers(0xC2B2AE3D27D4EB4F, 1 << 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader()
+        reader, up = WordReader(), powers(PLACES, 1 << 16)
         for batch in batches:
             for words in reader.read(batch["text"]):
                 row, start, end = lines_of(words)
                 size, full = end - start, end > start
-                key, sim = np.zeros(len(row), np.uint64), np.zeros(len(row), np.uint64)
+                key, sim = line_keys(words, start, end, up), np.zeros(len(row), np.uint64)
                 if full.any():
-                    place = np.arange(len(words.hash)) - np.repeat(start[full], size[full])
-                    key[full] = mix(np.add.reduceat(words.hash * up[place % len(up)] + mix(place.astype(np.uint64)), start[full]))
                     sim[full] = simhash(words.hash, start[full])
                 number = np.arange(len(row)) - np.searchsorted(row, row)
                 yield pa.record_batch(
@@ -81,21 +80,29 @@ def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of wanted lines."""
-    reader = WordReader()
-    for batch in batches:
-        wanted = batch["lines"].to_pylist()
-        for words in reader.read(batch["text"]):
-            row, start, end = lines_of(words)
-            first = np.searchsorted(row, np.arange(len(words)))
-            keys, found = [], []
-            for i in range(len(words)):
-                for line in wanted[words.row + i]:
-                    at = first[i] + line["line"]
-                    keys.append(line["key"])
-                    found.append(words.hash[start[at] : end[at]].tobytes())
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], ["key", "words"])
+def line_keys(words: Words, start: np.ndarray, end: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each line's word sequence; 0 for lines without a word."""
+    size, full = end - start, end > start
+    key = np.zeros(len(start), np.uint64)
+    if full.any():
+        place = np.arange(len(words.hash)) - np.repeat(start[full], size[full])
+        key[full] = mix(np.add.reduceat(words.hash * up[place % len(up)] + mix(place.astype(np.uint64)), start[full]))
+    return key
+
+
+def _words(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The word hashes of lines whose key is in a filter of fixed size; some others pass it too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, up, table = WordReader(), powers(PLACES, 1 << 16), np.unpackbits(wanted).view(bool)
+        for batch in batches:
+            for words in reader.read(batch["text"]):
+                _, start, end = lines_of(words)
+                keys = line_keys(words, start, end, up)
+                at = np.flatnonzero(table[(keys & np.uint64(len(table) - 1)).astype(np.int64)] & (end > start))
+                yield pa.record_batch([pa.array(keys[at].view(np.int64)), pa.array([words.hash[start[i] : end[i]].tobytes() for i in at], pa.binary())], ["key", "words"])
+
+    return run
 
 
 def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -115,7 +122,7 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float) -> Data
     block = [F.shiftrightunsigned("simhash", a).bitwiseAND((1 << b - a) - 1) for a, b in zip(edges, edges[1:])]
     # The group number holds which two blocks it is about and their bits.
     groups = [(block[a] * (1 << 13) + block[b]) * 64 + n for n, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
-    members = fuzzy.select(F.explode(F.array(*groups)).alias("group"), F.struct("key", "simhash", "words").alias("own"))
+    members = fuzzy.select(F.explode(F.array(*groups)).alias("group"), F.col("key").alias("rank"), F.struct("key", "simhash", "words").alias("own"))
 
     def may_link(a: str, b: str) -> F.Column:
         size = [F.col(f"{x}.words") for x in (a, b)]
@@ -123,9 +130,13 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float) -> Data
         return near & (2 * F.least(*size) >= similarity * (size[0] + size[1]))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        at = lines.join(keys, "key").groupBy("row_key").agg(F.collect_list(F.struct("line", "key")).alias("lines"))
-        found = stored(texts.join(at, "row_key").select("text", "lines").mapInArrow(_words, "key long, words binary").dropDuplicates(["key"]), "line-words")
+        keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
+        # At most 2 ** FILTER_BITS numbers, however many keys there are.
+        places = keys.select(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("place")).distinct().toArrow()
+        wanted = np.zeros(1 << FILTER_BITS, bool)
+        wanted[places["place"].to_numpy()] = True
+        some = texts.select("text").mapInArrow(_words(np.packbits(wanted)), "key long, words binary")
+        found = stored(some.join(keys, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words")), "line-words")
         sides = pairs.join(found.withColumnsRenamed({"key": "a", "words": "words_a"}), "a").join(found.withColumnsRenamed({"key": "b", "words": "words_b"}), "b")
         return sides.select("a", "b", "words_a", "words_b").mapInArrow(_verify(similarity), "a long, b long")
 
@@ -150,7 +161,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, similar
     place = F.struct("doc_id", "row_key", "line")
     firsts = lines.where("key is not null").groupBy("key").agg(F.min(place).alias("first"), F.first("simhash").alias("simhash"), F.first("words").alias("words"))
     firsts = stored(firsts.select("key", "simhash", "words", "first"), "first-lines")
-    links = similar_lines(texts, firsts.select("key", "simhash", "words", "first.row_key", "first.line"), similarity)
+    links = similar_lines(texts, firsts.select("key", "simhash", "words"), similarity)
     # Only keys with a near copy have another line's first place.
     roots = components(links).withColumnRenamed("node", "key")
     moved = firsts.join(roots, "key")

@@ -14,11 +14,12 @@ from .stored import stored
 def link_groups(members: DataFrame, may_link: Callable[[str, str], Column], linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links between members that share a group: enough to join all that are connected.
 
-    ``members`` has ``group`` (a number) and ``own``, a struct with the member's
-    ``key``. ``may_link`` is a cheap necessary condition on two such structs,
-    ``linked`` keeps the true links of a table of distinct pairs (a < b).
+    ``members`` has ``group`` (a number), ``rank`` (a number), and ``own``, a
+    struct of numbers with the member's ``key``. ``may_link`` is a cheap
+    necessary condition on two such structs, ``linked`` keeps the true links of
+    a table of distinct pairs (a < b).
 
-    First each member is paired with its group's hub, the least ``own``. Then
+    First each member is paired with its group's hub, one of least rank. Then
     only members of groups that are still in several components are paired
     across those. A pair that is skipped is connected already, so the
     components are exact, and a group of near copies costs its size.
@@ -29,9 +30,10 @@ def link_groups(members: DataFrame, may_link: Callable[[str, str], Column], link
         found = rows.where(keys[0] != keys[1]).where(may_link(a, b)).select(F.least(*keys).alias("a"), F.greatest(*keys).alias("b"))
         return stored(found.distinct(), "pairs")
 
-    members = stored(members.select("group", "own"), "members")
-    hubs = members.groupBy("group").agg(F.min("own").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(hubs, "group"), "meetings")
+    # Field by field, as sums over numbers need no sort. All fields come from the same row.
+    fields = members.schema["own"].dataType.names
+    hubs = members.groupBy("group").agg(F.count("*").alias("n"), *(F.min_by(F.col("own")[name], "rank").alias(name) for name in fields)).where("n > 1")
+    members = stored(members.select("group", "own").join(hubs.select("group", F.struct(*fields).alias("hub")), "group"), "meetings")
     links = stored(linked(pairs(members, "hub", "own")), "links")
     roots = components(links).select(F.col("node").alias("key"), "root")
     rooted = members.select("group", "own", F.col("own.key").alias("key")).join(roots, "key", "left").select("group", "own", F.coalesce("root", "key").alias("root"))

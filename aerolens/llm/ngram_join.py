@@ -201,8 +201,10 @@ def similar_sets(texts: DataFrame, sets: DataFrame, counts: DataFrame, width: in
         sides = pairs.join(rows.withColumnsRenamed({"key": "a", "grams": "grams_a"}), "a").join(rows.withColumnsRenamed({"key": "b", "grams": "grams_b"}), "b")
         return sides.select("a", "b", "grams_a", "grams_b").mapInArrow(_product(percent), "a long, b long")
 
-    # In this order of fields a group's hub is the document with the fewest rarer n-grams.
-    return link_groups(met.select(F.col("gram").alias("group"), F.struct("place", "key", "size").alias("own")), may_link, linked)
+    # A group's hub is the document with the fewest rarer n-grams.
+    rank = F.shiftleft(F.col("place").cast("long"), 40) + F.col("key").bitwiseAND((1 << 40) - 1)
+    met = stored(met.select(F.col("gram").alias("group"), rank.alias("rank"), F.struct("place", "key", "size").alias("own")), "prefixes")
+    return link_groups(met, may_link, linked)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
