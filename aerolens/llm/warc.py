@@ -51,19 +51,19 @@ def write_captures(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     The payload is the html in UTF-8; null counts as empty. Of pages with equal
     payloads of at least ``least_bytes``, the one with the largest page_id is a
     response and the others are revisits that refer to it, without the payload.
-    Rows that are equal in page_id, url and html are one capture.
+    Rows that are equal in page_id and html are one capture.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     clean = F.regexp_replace(F.coalesce(F.col("url"), F.lit("")), r"[\x00-\x20]", "")
     rows = pages.select("page_id", clean.alias("url"), html.alias("html"), base32_sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("long").alias("bytes"))
-    own = _urn("response", F.concat_ws("|", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "url", "digest"))
-    last = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("n")).where("n > 1")
-    last = last.select("digest", F.col("last.page_id").alias("page_id"), F.col("last.url").alias("url")).select("digest", own.alias("response"))
+    own = _urn("response", F.concat_ws("|", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "digest"))
+    last = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("page_id"), F.count("*").alias("n")).where("n > 1")
+    last = last.select("digest", own.alias("response"))
     rows = rows.withColumn("id", own).join(last, "digest", "left").withColumn("revisit", F.coalesce(F.col("response") != F.col("id"), F.lit(False)))
 
-    def record(kind: Column, id_: Column, mime: str, block: Column, *more: Column) -> Column:
+    def record(kind: Column, id_: Column, mime: str, block: Column, *more: Column, end: str = "\r\n\r\n") -> Column:
         head = _lines("WARC/1.1", _field("WARC-Type", kind), _field("WARC-Record-ID", id_), f"WARC-Date: {date}", _field("WARC-Target-URI", F.col("url")), *more, f"Content-Type: {mime}", _field("Content-Length", F.octet_length(block).cast("string")))
-        return F.concat(head, F.lit("\r\n"), block, F.lit("\r\n\r\n"))
+        return F.concat(head, F.lit("\r\n"), block, F.lit(end))
 
     host = F.coalesce(F.parse_url(F.when(F.col("url").rlike(r"^https?://[\w.:-]+(/[\w/.-]*)?$"), F.col("url")), F.lit("HOST")), F.lit(""))
     request = F.concat(_lines("GET / HTTP/1.1", _field("Host", host)), F.lit("\r\n"))
@@ -78,10 +78,10 @@ def write_captures(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
             F.when(F.col("revisit"), _field("WARC-Refers-To", F.col("response"))),
             F.when(F.col("revisit"), F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         ),
-        record(F.lit("metadata"), _urn("metadata", F.col("id")), "application/warc-fields", _lines(_field("page-id", F.col("page_id").cast("string"))), together),
+        record(F.lit("metadata"), _urn("metadata", F.col("id")), "application/warc-fields", _lines(_field("page-id", F.col("page_id").cast("string"))), together, end="\r\n\r"),
     )
-    # The writer ends each row with the newline that the last record's end lacks here.
-    rows.select(F.regexp_replace(text, r"\n\z", "").alias("text")).write.option("maxRecordsPerFile", PAGES_PER_FILE).option("lineSep", "\n").text(path)
+    # The writer ends each row with the newline that the last record lacks.
+    rows.select(text.alias("text")).write.option("maxRecordsPerFile", PAGES_PER_FILE).option("lineSep", "\n").text(path)
 
 
 def _headers(data: memoryview | bytes) -> dict[str, str]:
