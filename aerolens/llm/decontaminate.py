@@ -93,7 +93,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
         sums = parts.groupBy("feature").agg(F.array(*(F.sum(F.col("part")[i]).cast("float") for i in range(size))).alias("total")).toArrow()
         last, basis = basis, np.zeros_like(basis)
         if len(sums):
-            basis[sums["feature"].to_numpy()] = np.array(sums["total"].to_pylist(), np.float32)
+            basis[sums["feature"].to_numpy()] = sums["total"].combine_chunks().flatten().to_numpy().reshape(-1, size)
         product, (basis, _) = basis, np.linalg.qr(basis)
     # The last product was with an orthonormal basis; its small matrix orders the directions.
     strength, turn = np.linalg.eigh(last.T @ product)

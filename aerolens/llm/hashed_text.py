@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
@@ -45,15 +43,31 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def features(column: pa.Array, grams: list, lower: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct features and their shares, which add up to 1 for each kind; for training."""
-    for words in WordReader(lower).read(column):
-        found = [kind(words, size) for kind, size in grams]
-        for i in range(len(words)):
-            parts = [f[s[i] : s[i + 1]] for f, s in found]
-            shares = np.concatenate([np.full(len(x), 1 / max(len(x), 1)) for x in parts])
-            distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
-            yield distinct, np.bincount(at, shares, len(distinct)).astype(np.float32)
+class Features:
+    """Each text's distinct features and their shares, which add up to 1 for each kind; for training.
+
+    All texts' numbers stand in two buffers, which leave no gaps in memory behind.
+    """
+
+    def __init__(self, column: pa.Array, grams: list, lower: bool = True) -> None:
+        features, shares, self.ends = bytearray(), bytearray(), [0]
+        for words in WordReader(lower).read(column):
+            found = [kind(words, size) for kind, size in grams]
+            for i in range(len(words)):
+                parts = [f[s[i] : s[i + 1]] for f, s in found]
+                weights = np.concatenate([np.full(len(x), 1 / max(len(x), 1)) for x in parts])
+                distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
+                features += distinct.astype(np.uint16).tobytes()
+                shares += np.bincount(at, weights, len(distinct)).astype(np.float32).tobytes()
+                self.ends.append(self.ends[-1] + len(distinct))
+        self.features, self.shares = np.frombuffer(features, np.uint16), np.frombuffer(shares, np.float32)
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        a, b = self.ends[i], self.ends[i + 1]
+        return self.features[a:b], self.shares[a:b]
 
 
 def means(words: Words, grams: list, table: np.ndarray) -> np.ndarray:

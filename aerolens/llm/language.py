@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .hashed_text import BITS, byte_grams, features, means
+from .hashed_text import BITS, Features, byte_grams, means
 from .words import WordReader
 
 UNKNOWN = "und"
@@ -38,13 +38,13 @@ class LanguageModel:
         return z / z.sum(axis=1, keepdims=True)
 
 
-def _fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def _fit(texts: Features, use: np.ndarray, labels: np.ndarray, n: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
     embedding = random.uniform(-1, 1, (1 << BITS, WIDTH)).astype(np.float32) / WIDTH
     output, bias = np.zeros((WIDTH, n), np.float32), np.zeros(n, np.float32)
-    steps, done = PASSES * len(texts), 0
+    steps, done = PASSES * len(use), 0
     for _ in range(PASSES):
-        for i in random.permutation(len(texts)):
+        for i in random.permutation(use):
             rate = RATE * (1 - done / steps)
             done += 1
             parts, share = texts[i]
@@ -80,9 +80,8 @@ def train(labelled: DataFrame, rejected: float = 0.02) -> LanguageModel:
     rows = taken.limit(2 * TEXTS_PER_LANGUAGE * len(languages))
     table = rows.toArrow().sort_by("place")
     labels = np.array([languages.index(x) for x in table["lang"].to_pylist()])
-    parts = list(features(table["text"], GRAMS))
-    held = np.arange(len(parts)) % 5 == 4
-    weights, bias = _fit([p for p, h in zip(parts, held) if not h], labels[~held], len(languages))
+    held = np.arange(len(labels)) % 5 == 4
+    weights, bias = _fit(Features(table["text"], GRAMS), np.flatnonzero(~held), labels, len(languages))
     model = LanguageModel(languages, weights.astype(np.float32), bias, 1.0, 0.0)
     if held.any():
         scores = np.concatenate([means(words, GRAMS, model.table) for words in WordReader().read(table["text"])])[held]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hashed_text import BITS, byte_grams, features, means, sums, word_grams
+from .hashed_text import BITS, Features, byte_grams, means, sums, word_grams
 from .words import Words, WordReader, windows
 
 GRAMS = [(word_grams, 1), (word_grams, 2), (byte_grams, 3), (byte_grams, 4)]
@@ -94,7 +94,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     if not len(good) or good.min() == good.max():
         # Nothing to tell apart: all documents get the one label's verdict.
         return QualityModel(weights, 0.0, 5.0 if not len(good) or good[0] else -5.0)
-    texts = list(features(table["text"], GRAMS, lower=False))
+    texts = Features(table["text"], GRAMS, lower=False)
     held = np.arange(len(good)) % 5 == 4
     random, use = np.random.default_rng(7), np.flatnonzero(~held)
     # Both labels weigh the same, however rare one is.
