@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import DOUBLE_FIELDS, READING, READING_FIELDS
 
@@ -25,6 +26,9 @@ JSON_WS = " \t\n\r"
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _INF = float("inf")
+# A body is parsed as the only item of an array with a closing mark after it, so
+# that text after an object makes a second item or hides the mark.
+_WRAPPED = T.StructType([T.StructField("b", T.ArrayType(READING)), T.StructField("e", T.IntegerType())])
 # A bare non-finite number token (not valid JSON): after a colon, comma or
 # bracket and before a comma, brace or bracket, so text inside a string such as
 # "x,NaN" does not match.
@@ -46,10 +50,6 @@ def _one_object(text: Column) -> Column:
     return body.startswith("{") & body.endswith("}")
 
 
-def _quoted(text: Column, name: str) -> Column:
-    return text.rlike(f'"{name}"[ \\t\\n\\r]*:[ \\t\\n\\r]*"')
-
-
 def decode_json(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFrame:
     """Decode ``text`` into the six reading columns, keeping ``keep`` in front.
 
@@ -61,26 +61,28 @@ def decode_json(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFr
     """
     parsed_struct = F.struct(
         text.alias("__text"),
-        F.from_json(text, READING, _PARSE_OPTIONS).alias("__json"),
+        F.from_json(F.concat(F.lit('{"b":['), text, F.lit('],"e":1}')), _WRAPPED, _PARSE_OPTIONS).alias("__json"),
         _one_object(text).alias("__object"),
     )
     parsed = df.select(*keep, F.inline(F.array(parsed_struct)))
     kept = [c for c in parsed.columns if c not in ("__text", "__json", "__object")]
     t = F.col("__text")
-    j = F.col("__json")
+    j = F.get("__json.b", F.lit(0))
     raw = {f: j[f] for f in READING_FIELDS}
     # A row is one strict JSON object (checked next to the parse) holding no
     # bare NaN/Infinity token anywhere; the regular expression only runs on
     # the rare bodies that contain such a word at all.
     maybe_token = t.contains("NaN") | t.contains("Inf") | t.contains("INF")
-    valid = F.col("__object") & ~F.coalesce(maybe_token & t.rlike(_BARE_NON_FINITE), F.lit(False))
+    single = F.coalesce((F.size("__json.b") == 1) & (F.col("__json.e") == 1), F.lit(False))
+    valid = F.col("__object") & single & ~F.coalesce(maybe_token & t.rlike(_BARE_NON_FINITE), F.lit(False))
     checked = parsed.select(*kept, "__text", "__json", valid.alias("__valid"))
     out = []
     for f in READING_FIELDS:
         v = raw[f]
         if f in DOUBLE_FIELDS:
-            # Only the string "NaN" may stand for a number; quoted infinities do not fit.
-            v = F.when((F.abs(v) == F.lit(_INF)) & _quoted(t, f), F.lit(None)).otherwise(v)
+            # Only the string "NaN" may stand for a number. Quoted infinities and
+            # numbers too large for a double have no value that can be written back.
+            v = F.when(F.abs(v) == F.lit(_INF), F.lit(None)).otherwise(v)
         out.append(F.when(F.col("__valid"), v).alias(f))
     return checked.select(*kept, F.inline(F.array(F.struct(*out))))
 

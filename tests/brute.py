@@ -38,7 +38,7 @@ def decode(body) -> tuple:
         if isinstance(v, bool):
             return None
         if isinstance(v, (int, float)):
-            return float(v)
+            return float(v) if abs(float(v)) < math.inf else None
         return float("nan") if v == "NaN" else None
 
     return (

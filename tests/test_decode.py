@@ -43,6 +43,10 @@ CASES = [
     b'{"id":1,"id":2}',
     b"null",
     b"42",
+    b'{"id":1}\n{"id":2}',
+    b'{"id":1},{"id":2}',
+    b'{"id":1} }',
+    b'{"id":1}]}',
     b'{"id":1,"note":"x,NaN","dangerousity":"NaN"}',
     b'{"id":1,"latitude":-Infinity,"dangerousity":0.95}',
     b'{"id":1,"latitude":[NaN],"dangerousity":"NaN"}',
