@@ -15,9 +15,10 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 # 400 Gregorian years: 146097 days. Shifting by it keeps weekday and wall time.
 MS_PER_400_YEARS = 146_097 * MS_PER_DAY
-# Instants from 1900-01-01 to 2400-01-01 UTC are converted directly; others are
-# first moved by whole 400-year cycles into [1970, 2370).
-_ZONE_RANGE = (-2_208_988_800_000, 13_569_465_600_000)
+# Instants that fit a timestamp (64-bit microseconds), but for the days at its
+# ends, are converted directly; others are first moved by whole 400-year cycles
+# into [1970, 2370).
+_ZONE_RANGE = (-9_223_372_036_000_000 + 2 * MS_PER_DAY, 9_223_372_036_000_000 - 2 * MS_PER_DAY)
 
 # Full English weekday names, Sunday first (1970-01-01 was a Thursday, index 4).
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")

@@ -68,8 +68,8 @@ def send_one(
             return status
         if not retryable(status) or attempt >= max_retries:
             raise DeliveryError(f"receiver answered {status} after {attempt + 1} attempt(s)")
-        delay = retry_after if retry_after is not None else backoff_s * (2**attempt)
-        time.sleep(min(delay, 60.0))
+        # The receiver's own wait is kept in full; sending sooner would only use up the retries.
+        time.sleep(retry_after if retry_after is not None else min(backoff_s * (2**attempt), 60.0))
         attempt += 1
 
 

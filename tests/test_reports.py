@@ -113,3 +113,12 @@ def test_altitude_band_edges(spark):
     got = [r[0] for r in df.select(altitude_band(1000.0)).collect()]
     expected = [0.0, 0.0, 0.0, 1000.0, 11000.0, -1000.0, 1e300, float("nan"), None]
     assert [canon(v) for v in got] == [canon(v) for v in expected]
+
+
+def test_old_instants_follow_the_zone_of_their_time(spark):
+    from aerolens.functions.time import zone_hour
+
+    # Midnight UTC on 1 June 1899, when Paris was 9 minutes ahead; and the ends of a long.
+    rows_ = spark.createDataFrame([(-2_227_737_600_000,), (-(2**63),), (2**63 - 1,)], "ms long")
+    hours = [r.hour for r in rows_.select(zone_hour(F.col("ms"), "Europe/Paris").alias("hour")).collect()]
+    assert hours[0] == 0 and all(0 <= h <= 23 for h in hours)
