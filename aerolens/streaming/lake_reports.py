@@ -30,7 +30,6 @@ def start_lake_reports(
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
-    commits: DataFrame | None = None,
     reports_dir: str | None = None,
     threshold: float = ALERT_THRESHOLD,
     tz: str = "UTC",
@@ -39,9 +38,10 @@ def start_lake_reports(
 
     ``lines`` is a stream of ``(path, line)`` rows, normally
     ``read_lake_lines(spark, lake, stream=True)``, which reads each committed
-    file once. ``commits`` optionally restricts the lines to listed files.
+    file once. What is committed is the lake's own log's to say, file by file as
+    it grows; a commit table read at the start would miss later files.
     """
-    rows = lake_rows(lines, commits)
+    rows = lake_rows(lines)
     return start_counts(rows, REPORTS, out, checkpoint, trigger or ONE_MINUTE, threshold, tz,
                         after=_RewriteReports(out, reports_dir))
 
