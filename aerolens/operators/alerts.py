@@ -16,8 +16,11 @@ def is_alert(threshold: float = ALERT_THRESHOLD, score: str = "dangerousity") ->
 
 
 def alerts(rows: DataFrame, threshold: float = ALERT_THRESHOLD, score: str = "dangerousity") -> DataFrame:
-    """Rows whose score is strictly above ``threshold``; values and repeats pass unchanged."""
-    return rows.where(is_alert(threshold, score))
+    """Rows whose score is strictly above ``threshold``; values and repeats pass unchanged.
+
+    The plain comparison drops nulls too and can reach a Parquet scan.
+    """
+    return rows.where(F.col(score) > F.lit(threshold))
 
 
 def encode_messages(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,27 +1,13 @@
-"""Joins whose small side is broadcast only after its size is checked."""
+"""Keeping or dropping rows by a table of keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of key rows shipped to every task; above it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def filter_by_keys(big: DataFrame, keys: DataFrame, on: str, keep: bool) -> DataFrame:
+    """Rows of ``big`` whose ``on`` value is (keep=True) or is not in ``keys``; keys may repeat.
 
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def filter_by_keys(big: DataFrame, keys: DataFrame, on: str, keep: bool, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rows of ``big`` whose ``on`` value is (keep=True) or is not in ``keys``.
-
-    ``keys`` is de-duplicated; it is broadcast when it fits ``max_rows``,
-    otherwise Spark plans a shuffled semi or anti join.
+    Spark sends the keys to all tasks or shuffles both sides, by their size in bytes.
     """
-    small = keys.select(on).distinct()
-    how = "left_semi" if keep else "left_anti"
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+    return big.join(keys.select(on), on=on, how="left_semi" if keep else "left_anti")

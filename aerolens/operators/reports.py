@@ -142,12 +142,14 @@ def alert_reports(
     reports: tuple[str, ...] = REPORTS,
     threshold: float = ALERT_THRESHOLD,
     tz: str = "UTC",
+    ordered: bool = True,
 ) -> DataFrame:
     """Several reports in one table from one pass over ``rows``.
 
     Columns: ``report`` then every key column of the chosen reports (null where
     a report lacks it) and ``total_alerts``. The total row is present even when
-    nothing qualifies. Rows are ordered report by report, each busiest first.
+    nothing qualifies. Rows are ordered report by report, each busiest first,
+    unless ``ordered`` is false.
     """
     keys: list[str] = []
     for r in reports:
@@ -184,7 +186,6 @@ def alert_reports(
     parts = grouped.where((F.col(TOTAL) > 0) | (F.col("__gid") == F.lit(gid_of.get(TOTAL, -1)))).select(
         name.alias("report"), rank.alias("__rank"), *keys, TOTAL
     )
-    ordered = parts.orderBy(
-        F.col("__rank"), F.col(TOTAL).desc(), *[F.col(k).asc_nulls_first() for k in keys]
-    )
-    return ordered.drop("__rank")
+    if ordered:
+        parts = parts.orderBy(F.col("__rank"), F.col(TOTAL).desc(), *[F.col(k).asc_nulls_first() for k in keys])
+    return parts.drop("__rank")

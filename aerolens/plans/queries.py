@@ -14,7 +14,7 @@ from ..operators.decode import decode_messages
 from ..session import work_dir
 from ..sinks.files import write_report, write_table
 from ..sinks.topic import TopicFiles
-from ..sources.tables import ALERTS_TOPIC, LAKE_COMMITS, LAKE_LINES, READINGS_TOPIC, read_spread, read_table
+from ..sources.tables import ALERTS_TOPIC, LAKE_COMMITS, LAKE_LINES, READINGS_TOPIC, read_table
 from .reports_job import read_report, run_reports
 
 LAKE_VIEW = "lake_readings"
@@ -22,16 +22,15 @@ PARIS = "Europe/Paris"
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:
-    """The readings topic, spread over the cluster when it arrives in few splits."""
-    return read_spread(spark, tables, READINGS_TOPIC)
+    return read_table(spark, tables, READINGS_TOPIC)
 
 
 def _alert_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return read_spread(spark, tables, ALERTS_TOPIC)
+    return read_table(spark, tables, ALERTS_TOPIC)
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_spread(spark, tables, LAKE_LINES).select("path", "line")
+    return read_table(spark, tables, LAKE_LINES).select("path", "line")
 
 
 def _lake(spark: SparkSession, tables: str) -> DataFrame:

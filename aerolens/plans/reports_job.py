@@ -42,7 +42,7 @@ def run_reports(
     partition, busiest first. Each folder is replaced; the four writes are not
     atomic as a set.
     """
-    combined = alert_reports(rows, REPORTS, threshold, tz).select(*COMBINED.fieldNames())
+    combined = alert_reports(rows, REPORTS, threshold, tz, ordered=False).select(*COMBINED.fieldNames())
     # Partitioned by report, so each CSV below reads only its own report's files.
     write_table(combined, work, partition_by=["report"])
     # A partition column comes back last; restore the table's column order.

@@ -13,39 +13,3 @@ LAKE_COMMITS = "lake_commits"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; filters and projections reach the Parquet scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-# Unique keys used to spread each table evenly when it arrives in too few splits.
-SPREAD_KEYS = {
-    READINGS_TOPIC: ("partition", "offset"),
-    ALERTS_TOPIC: ("partition", "offset"),
-    LAKE_LINES: ("path", "line_no"),
-}
-
-
-def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread an input that was read in too few splits before costly per-row work.
-
-    A table stored as one large file or row group (or a topic with few
-    partitions) is scanned by few tasks; JSON parsing then runs on few cores.
-    When the input has fewer partitions than ``min_partitions`` (default: the
-    cluster's default parallelism) it is hash-partitioned on ``keys``, a unique
-    key, so the split is even and a re-run places rows identically. Inputs that
-    already have enough splits pass through without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread`` on the table's unique key."""
-    return spread(read_table(spark, folder, name), SPREAD_KEYS[name])

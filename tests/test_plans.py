@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolens.operators import reports as R
+from aerolens.operators.alerts import alerts
 from aerolens.operators.decode import decode_messages
 from aerolens.operators.lake import lake_rows
 from aerolens.plans import queries as Q
@@ -51,22 +52,19 @@ def test_reports_share_one_shuffle(spark, sf001):
     assert final.count("Exchange hashpartitioning(day_of_week") == 1
 
 
-def test_spread_only_when_under_partitioned(spark, sf001):
-    from aerolens.sources.tables import spread
+def test_row_queries_do_not_shuffle(spark, sf001):
+    for query in (Q.decode_readings, Q.alert_filter, Q.alert_text):
+        assert "Exchange" not in explain(query(spark, sf001), "simple")
 
-    small = spark.read.parquet(f"{sf001}/reading_messages.parquet")
-    assert spread(small, ("partition", "offset"), min_partitions=64).rdd.getNumPartitions() == 64
-    many = small.repartition(16)
-    assert spread(many, ("partition", "offset"), min_partitions=8) is many
 
+def test_alert_rule_reaches_the_scan(spark, tmp_dir):
+    # Made-up scores.
+    spark.createDataFrame([(0.5,), (0.95,), (None,)], "dangerousity double").write.parquet(tmp_dir + "/lake")
+    found = alerts(spark.read.parquet(tmp_dir + "/lake"))
+    assert "GreaterThan(dangerousity,0.9)" in explain(found, "formatted") and found.count() == 1
 
-def test_spread_keeps_results(spark, data_root):
-    import os
 
-    from aerolens.operators.decode import decode_messages
-    from aerolens.sources.tables import spread
-
-    from .brute import rows
-
-    src = spark.read.parquet(os.path.join(data_root, "odd", "reading_messages.parquet"))
-    assert rows(decode_messages(spread(src, ("partition", "offset"), min_partitions=16))) == rows(decode_messages(src))
+def test_stored_reports_are_not_sorted(spark, sf001):
+    lake = Q._lake(spark, sf001)
+    assert "rangepartitioning" in explain(R.alert_reports(lake), "simple")
+    assert "rangepartitioning" not in explain(R.alert_reports(lake, ordered=False), "simple")
