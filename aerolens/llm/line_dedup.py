@@ -159,18 +159,26 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, similar
     texts = docs.select(row_key.alias("row_key"), "doc_id", "text").where("text is not null")
     lines = stored(texts.mapInArrow(_describe(least_words), "doc_id long, row_key long, line int, key long, simhash long, words int"), "lines")
     place = F.struct("doc_id", "row_key", "line")
-    firsts = lines.where("key is not null").groupBy("key").agg(F.min(place).alias("first"), F.first("simhash").alias("simhash"), F.first("words").alias("words"))
-    firsts = stored(firsts.select("key", "simhash", "words", "first"), "first-lines")
+    firsts = lines.where("key is not null").groupBy("key").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.first("simhash").alias("simhash"), F.first("words").alias("words")
+    )
+    firsts = stored(firsts.select("key", "simhash", "words", "first", (F.col("first") < F.col("last")).alias("repeats")), "first-lines")
     links = similar_lines(texts, firsts.select("key", "simhash", "words"), similarity)
-    # Only keys with a near copy have another line's first place.
-    roots = components(links).withColumnRenamed("node", "key")
-    moved = firsts.join(roots, "key")
-    moved = moved.join(moved.groupBy("root").agg(F.min("first").alias("group_first")), "root").select("key", "group_first")
-    kept = firsts.join(moved, "key", "left").where(F.coalesce("group_first", "first") == F.col("first")).select(F.col("first.row_key").alias("row_key"), F.col("first.line").alias("line"), F.lit(True).alias("kept"))
-    marked = lines.join(kept, ["row_key", "line"], "left").select("row_key", "line", F.coalesce("kept", F.col("key").isNull()).alias("keep")).distinct()
-    by_row = marked.groupBy("row_key").agg(F.transform(F.sort_array(F.collect_list(F.struct("line", "keep"))), lambda x: x["keep"]).alias("keep"), F.count_if(~F.col("keep")).alias("dropped"))
-    whole = docs.select(row_key.alias("row_key"), F.struct("*").alias("doc")).join(by_row.where("dropped > 0"), "row_key", "left")
-    left = F.filter(F.split("doc.text", "\n"), lambda line, i: F.get(F.col("keep"), i))
-    text = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
+    # Only keys with a near copy may keep a line with another key.
+    grouped = firsts.select("key", "first").join(components(links).withColumnRenamed("node", "key"), "key")
+    grouped = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("kept")), "root").select("key", "kept")
+    kept = firsts.select("key", "first", "repeats").join(grouped, "key", "left").where("repeats or kept <> first")
+    kept = stored(kept.select("key", F.coalesce("kept", "first").alias("kept")), "kept-lines")
+    dropped = lines.join(kept, "key").where(~place.eqNullSafe(F.col("kept")))
+    dropped = stored(dropped.groupBy("row_key").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
+    whole = docs.select(row_key.alias("row_key"), F.struct("*").alias("doc")).join(dropped, "row_key", "left")
+
+    def without(parts: F.Column) -> F.Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "dropped")
+        return F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")
+
+    # The lambda holds the split text, so that it is split once and not once a line.
+    shorter = F.transform(F.array(F.split("doc.text", "\n")), without)[0]
+    text = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(shorter)
     others = [F.col("doc")[name].alias(name) if name != "text" else text.alias("text") for name in docs.columns if name != "lines_dropped"]
-    return whole.select(*others, F.coalesce("dropped", F.lit(0)).alias("lines_dropped"))
+    return whole.select(*others, F.coalesce(F.array_size("dropped"), F.lit(0)).alias("lines_dropped"))

@@ -19,7 +19,8 @@ def link_groups(members: DataFrame, may_link: Callable[[str, str], Column], link
     necessary condition on two such structs, ``linked`` keeps the true links of
     a table of distinct pairs (a < b).
 
-    First each member is paired with its group's hub, one of least rank. Then
+    Most groups have one member. They are found by a count, which moves nothing
+    but group numbers, and take no further part. First each member is paired with its group's hub, one of least rank. Then
     only members of groups that are still in several components are paired
     across those. A pair that is skipped is connected already, so the
     components are exact, and a group of near copies costs its size.
@@ -32,7 +33,9 @@ def link_groups(members: DataFrame, may_link: Callable[[str, str], Column], link
 
     # Field by field, as sums over numbers need no sort. All fields come from the same row.
     fields = members.schema["own"].dataType.names
-    hubs = members.groupBy("group").agg(F.count("*").alias("n"), *(F.min_by(F.col("own")[name], "rank").alias(name) for name in fields)).where("n > 1")
+    shared = stored(members.groupBy("group").count().where("count > 1").select("group"), "shared-groups")
+    members = stored(members.join(shared, "group", "left_semi"), "members")
+    hubs = members.groupBy("group").agg(*(F.min_by(F.col("own")[name], "rank").alias(name) for name in fields))
     members = stored(members.select("group", "own").join(hubs.select("group", F.struct(*fields).alias("hub")), "group"), "meetings")
     links = stored(linked(pairs(members, "hub", "own")), "links")
     roots = components(links).select(F.col("node").alias("key"), "root")
