@@ -52,6 +52,20 @@ def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(most, axis=1).view(np.uint64).reshape(-1)
 
 
+def occurrences(words: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Hashes of each line's words together with how often they came before in the line.
+
+    Lines are in order, as before, and their words are not. Without the count, a word
+    that fills half a line would decide its SimHash alone.
+    """
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    at = np.arange(len(words))
+    return mix(words + (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64))
+
+
 def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row for each line: key (null for lines left alone), SimHash and number of words."""
 
@@ -63,7 +77,7 @@ def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 size, full = end - start, end > start
                 key, sim = line_keys(words, start, end, up), np.zeros(len(row), np.uint64)
                 if full.any():
-                    sim[full] = simhash(words.hash, start[full])
+                    sim[full] = simhash(occurrences(words.hash, np.repeat(np.arange(len(row)), size)), start[full])
                 number = np.arange(len(row)) - np.searchsorted(row, row)
                 yield pa.record_batch(
                     [
