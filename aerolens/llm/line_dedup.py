@@ -32,6 +32,8 @@ BLOCKS = BITS_APART + 2
 SIMILARITY = 0.9
 FILTER_BITS = 20
 PLACES = 0xC2B2AE3D27D4EB4F  # its powers weigh a line's words by place
+# Each byte's bits, dealt to the eight bytes of a number.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).reshape(-1)
 
 
 def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,23 +49,32 @@ def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each non-empty run of hashes, the bits that most of them have set."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    most = 2 * np.add.reduceat(bits, first, axis=0, dtype=np.int32) > np.diff(np.append(first, len(hashes)))[:, None]
-    return np.packbits(most, axis=1).view(np.uint64).reshape(-1)
+    size = np.diff(np.append(first, len(hashes)))
+    # Eight counters share a number, one in each byte, so no more than 255 hashes are added at once.
+    parts = -(-size // 255)
+    start = np.cumsum(parts) - parts
+    part = np.repeat(first - 255 * start, parts) + 255 * np.arange(parts.sum())
+    octets = hashes.view(np.uint8).reshape(-1, 8)
+    counts = np.stack([np.add.reduceat(_SPREAD[octets[:, i]], part) for i in range(8)], axis=1).view(np.uint8)
+    if len(part) > len(first):
+        counts = np.add.reduceat(counts, start, axis=0, dtype=np.int64)
+    return np.packbits(counts > size[:, None] // 2, axis=1).view(np.uint64).reshape(-1)
 
 
 def occurrences(words: np.ndarray, line: np.ndarray) -> np.ndarray:
     """Hashes of each line's words together with how often they came before in the line.
 
-    Lines are in order, as before, and their words are not. Without the count, a word
-    that fills half a line would decide its SimHash alone.
+    Without the count, a word that fills half a line would decide its SimHash alone.
     """
-    order = np.lexsort((words, line))
-    words, line = words[order], line[order]
+    in_line = mix(words + line.astype(np.uint64) * np.uint64(PLACES))
+    order = np.argsort(in_line)
+    ranked = in_line[order]
     new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    new[1:] = ranked[1:] != ranked[:-1]
     at = np.arange(len(words))
-    return mix(words + (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64))
+    before = np.empty(len(words), np.uint64)
+    before[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return mix(words + before)
 
 
 def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
