@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -38,7 +39,8 @@ HEAD_BYTES = struct.calcsize(HEAD)
 BLOCK_BITS = 1 << 17
 # A shard is closed once it has so many tokens; a longer document has its own.
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+WORDS_AT_ONCE = 10_000
 END_ID = 0
 
 
@@ -154,10 +156,24 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        # A token is written with one character for each of its bytes.
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _apart(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word with a space before it, from one text of many words, cut where the spaces are."""
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            text = " " + " ".join(words[at : at + WORDS_AT_ONCE])
+            ids = self._ids([text])[0]
+            ends = np.cumsum(self._bytes[np.frombuffer(ids, "<u4")])
+            starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
+            cuts = [*(4 * np.searchsorted(ends, starts, "right")).tolist(), len(ids)]
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text.
 
@@ -171,7 +187,7 @@ class WordTokenizer:
         split = [text.split(" ") for text in texts]
         new = [w for w in set().union(*(words[1:] for words in split)) if w not in known]
         apart = [w for w in new if w and not w[0].isspace()]
-        known |= dict.fromkeys(new) | dict(zip(apart, self._ids([" " + w for w in apart])))
+        known |= dict.fromkeys(new) | dict(zip(apart, self._apart(apart)))
         firsts, out = self._ids([words[0] for words in split]), []
         for text, first, words in zip(texts, firsts, split):
             try:
@@ -181,10 +197,16 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(1)
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One for all tasks of a Python worker, so that later tasks find its words."""
+    return WordTokenizer(definition)
+
+
 def _shards(definition: str, end_id: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-        tokenizer, end, shard = WordTokenizer(definition), np.array([end_id], "<u4").tobytes(), 0
+        tokenizer, end, shard = _word_tokenizer(definition), np.array([end_id], "<u4").tobytes(), 0
         doc_ids, held, size = [], [], 0
 
         def close() -> pa.RecordBatch:
