@@ -67,7 +67,8 @@ def _kind(v):
     t = F.schema_of_variant(v)
     return (
         F.when(F.is_variant_null(v), F.lit("null"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
+        # Integers beyond 64 bits are decimals of 19 digits or more; shorter ones had a fraction, such as 5.0.
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("int"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
         .otherwise(F.lit("string"))
     )
@@ -84,10 +85,11 @@ def infer_schema(lines: DataFrame, commits: DataFrame | None = None) -> DataFram
     """
     lines = committed_lines(lines, commits).where(~is_blank(F.col("line")))
     body = F.btrim(F.col("line"), F.lit(" \t\n\r"))
-    parsed = lines.select(
-        F.when(body.startswith("{") & body.endswith("}"), F.try_parse_json(F.col("line"))).alias("v")
-    ).where(F.col("v").isNotNull())
-    fields = parsed.select(F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value")).select(
+    # A variant can't hold a field name twice; a map can.
+    repeated = F.from_json("line", "map<string,variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.coalesce(F.try_parse_json(F.col("line")).cast("map<string,variant>"), repeated)
+    parsed = lines.select(F.when(body.startswith("{") & body.endswith("}"), whole).alias("v"))
+    fields = parsed.select(F.explode("v").alias("key", "value")).select(
         "key", _kind(F.col("value")).alias("kind")
     )
     per_field = fields.groupBy("key").agg(

@@ -125,8 +125,8 @@ class WebhookReceiver:
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("partition", "offset", "payload", "delivery_key")
-        # Hash placement keeps a retried batch's split identical.
-        rows = rows.repartition(self.max_senders, "delivery_key")
+        # Hash placement keeps a retried batch's split identical; positions differ even where keys are equal.
+        rows = rows.repartition(self.max_senders, "partition", "offset")
         if self.log_to is None:
             rows.foreachPartition(functools.partial(_send_partition, **self._options()))
             return

@@ -78,7 +78,8 @@ class _ChangeWriter:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{self.out}/changes/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            snapshot = current_counts(spark, self.out, self.reports, with_total_row=False)
+            # A batch that runs again must not read the snapshot that it replaces.
+            snapshot = current_counts(spark, self.out, self.reports, with_total_row=False, before=batch_id)
             snapshot.write.mode("overwrite").parquet(f"{self.out}/snapshots/upto={batch_id}")
         if self.after is not None:
             self.after(spark, batch_id)
@@ -110,10 +111,12 @@ def _schema(keys: list[str]) -> T.StructType:
     )
 
 
-def _latest_snapshot(spark: SparkSession, out: str, keys: list[str]) -> tuple[int, DataFrame] | None:
+def _latest_snapshot(spark: SparkSession, out: str, keys: list[str], before: int | None) -> tuple[int, DataFrame] | None:
     path = f"{out}/snapshots"
     try:
         snaps = spark.read.schema(_schema(keys).add("upto", T.LongType())).parquet(path)
+        if before is not None:
+            snaps = snaps.where(F.col("upto") < before)
         upto = snaps.agg(F.max("upto")).first()[0]
     except AnalysisException:
         return None
@@ -122,15 +125,17 @@ def _latest_snapshot(spark: SparkSession, out: str, keys: list[str]) -> tuple[in
     return upto, snaps.where(F.col("upto") == F.lit(upto)).drop("upto")
 
 
-def current_counts(spark: SparkSession, out: str, reports: tuple[str, ...], with_total_row: bool = True) -> DataFrame:
+def current_counts(spark: SparkSession, out: str, reports: tuple[str, ...], with_total_row: bool = True,
+                   before: int | None = None) -> DataFrame:
     """The latest count of every group, in the layout of ``alert_reports``.
 
-    The total row is present (0) even before any alert arrived.
+    The total row is present (0) even before any alert arrived. ``before``
+    leaves out snapshots taken at that batch or later.
     """
     out = out.rstrip("/")
     keys = _keys(reports)
     changes = spark.read.schema(_schema(keys).add("batch_id", T.LongType())).parquet(f"{out}/changes")
-    snap = _latest_snapshot(spark, out, keys)
+    snap = _latest_snapshot(spark, out, keys, before)
     if snap is not None:
         upto, base = snap
         changes = changes.where(F.col("batch_id") > F.lit(upto)).unionByName(base.withColumn("batch_id", F.lit(upto)))

@@ -114,6 +114,13 @@ def test_schema_inference_small(spark):
     assert [tuple(r) for r in L.infer_schema(df).collect()] == [("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "string")]
 
 
+def test_schema_inference_long_integers_and_repeated_fields(spark):
+    # Made-up lake lines: integers beyond 64 bits, a whole number with a fraction, a field given twice, broken objects.
+    lines = ['{"a":12345678901234567890,"b":5.0}', '{"c":1,"c":2,"d":"x"}', '{"e":1,"e":2,f}', "{'g':1,'g':2}"]
+    df = spark.createDataFrame([("p", line) for line in lines], "path string, line string")
+    assert [tuple(r) for r in L.infer_schema(df).collect()] == [("a", "bigint"), ("b", "double"), ("c", "bigint"), ("d", "string")]
+
+
 def test_real_sink_folder_log(spark, tmp_dir):
     df = spark.createDataFrame([(1, 0.95), (2, 0.5)], "id int, dangerousity double")
     df.write.json(tmp_dir + "/src")

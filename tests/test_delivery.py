@@ -72,7 +72,7 @@ def test_webhook_receiver_sends_from_executors(spark, tmp_dir):
 
 def test_failed_send_fails_the_batch(spark):
     batch = spark.createDataFrame([(0, 1, "{}", "k")], "partition int, offset bigint, payload string, delivery_key string")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="DeliveryError"):
         WebhookReceiver("http://receiver.invalid/hook", max_senders=1, max_retries=0,
                         transport=Scripted([400] * 8)).deliver(batch, 0)
 
@@ -107,7 +107,7 @@ def test_notify_stream_fails_then_resends_on_restart(spark, tmp_dir):
     open(marker, "w").close()
     msgs.where(F.col("offset") < 4).write.parquet(topic)
     receiver = WebhookReceiver("http://receiver.invalid/hook", max_senders=2, max_retries=0, transport=Flaky(got, marker))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="DeliveryError"):
         notify(read_topic_files(spark, topic), receiver, ck, BOUNDED).awaitTermination()
     assert os.listdir(got) == []
     os.remove(marker)
