@@ -76,6 +76,29 @@ def test_licences(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+GPL_NOTICE = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def licences_of(spark, texts):
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.licences for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_gpl_notice_as_published(spark):
+    older = GPL_NOTICE.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+    commented = "".join(f" * {line}\n" for line in older.splitlines())
+    assert licences_of(spark, [GPL_NOTICE, older, commented]) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["GPL-2.0-or-later"]]
+
+
 def test_captures(spark, tmp_dir):
     # Invented pages; one looks like a record itself.
     rows = [(1, "http://a.example/x", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, None), (4, "bad url\r\n", ""), (5, "u", "WARC/1.1\r\nContent-Length: 9\r\n\r\n\n\n"), (6, "u", "x\n" * 90_000), (None, "n", "z")]
