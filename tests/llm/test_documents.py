@@ -99,6 +99,45 @@ def test_gpl_notice_as_published(spark):
     assert licences_of(spark, [GPL_NOTICE, older, commented]) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["GPL-2.0-or-later"]]
 
 
+def test_common_notices_and_statements(spark):
+    lesser = GPL_NOTICE.replace("This program", "This library").replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1")
+    stated = {
+        lesser: ["LGPL-2.1-or-later"],
+        GPL_NOTICE.replace("GNU General", "GNU Affero General"): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "To the extent possible under law, Ada Example has waived all copyright and related or neighboring rights to Sample Work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.": ["Unlicense"],
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.': ["Apache-2.0"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "The code is released under the terms of the MIT licence - see the LICENSE file for details.": ["MIT"],
+        "All of the text here is available under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "It is distributed under the GPLv3+.": ["GPL-3.0-or-later"],
+        "This project is not licensed under the MIT License.": [],
+        "It uses a parser that is licensed under the MIT License.": [],
+        "Nothing is said here about the license.": [],
+    }
+    assert licences_of(spark, stated) == list(stated.values())
+
+
+def test_bsd_clauses(spark):
+    two = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    three = f"""{two}3. Neither the name of the University nor the names of its contributors may be used
+   to endorse or promote products derived from this software without specific prior
+   written permission.
+"""
+    assert licences_of(spark, [two, three]) == [["BSD-2-Clause"], ["BSD-3-Clause"]]
+
+
 def test_captures(spark, tmp_dir):
     # Invented pages; one looks like a record itself.
     rows = [(1, "http://a.example/x", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, None), (4, "bad url\r\n", ""), (5, "u", "WARC/1.1\r\nContent-Length: 9\r\n\r\n\n\n"), (6, "u", "x\n" * 90_000), (None, "n", "z")]
