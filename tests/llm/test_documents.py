@@ -138,6 +138,13 @@ modification, are permitted provided that the following conditions are met:
     assert licences_of(spark, [two, three]) == [["BSD-2-Clause"], ["BSD-3-Clause"]]
 
 
+def test_wrapped_notice_beside_a_statement_below_a_heading(spark):
+    grant = "Permission" + SENTENCES["mit-grant"][10:].replace(" to deal", "\nto deal")
+    notice = "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."
+    text = f"{grant}:\n\n{notice}\n\nOther parts\nLicensed under the Apache License, Version 2.0."
+    assert licences_of(spark, [text, f"MIT License\n{text}"]) == [["Apache-2.0", "MIT"]] * 2
+
+
 def test_captures(spark, tmp_dir):
     # Invented pages; one looks like a record itself.
     rows = [(1, "http://a.example/x", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, None), (4, "bad url\r\n", ""), (5, "u", "WARC/1.1\r\nContent-Length: 9\r\n\r\n\n\n"), (6, "u", "x\n" * 90_000), (None, "n", "z")]
