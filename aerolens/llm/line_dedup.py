@@ -1,15 +1,15 @@
 """Removing lines that occur elsewhere in the corpus, word for word or nearly so.
 
 A line's normal form is its words in lower case. Equal normal forms are one
-line. Of the others, those whose SimHashes differ in few bits agree in whole
-blocks of bits, so they meet in a join on block pairs; an edit similarity over
-their words then decides. Of each connected group one occurrence stays.
+line. Others meet in a join on MinHashes: each band of a few is equal with a
+chance that grows with the share of words two lines have in common. SimHashes
+then tell off unrelated lines, and an edit similarity over the words decides. Of
+each connected group one occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,17 @@ from .words import Words, WordReader, mix, powers
 
 # Lines with fewer words are left alone: headings, separators, closing words.
 LEAST_WORDS = 5
-# In a shorter line one other word is too large a change to count as the same line.
-LEAST_FUZZY_WORDS = 10
-BITS_APART = 3
-# SimHash bits are dealt into two blocks more than may differ, so that two blocks are always equal.
-BLOCKS = BITS_APART + 2
+# In a shorter line one word more or less is too large a change to count as the same line.
+LEAST_FUZZY_WORDS = 5
 SIMILARITY = 0.9
+# Lines of similarity 0.9 share at least 9 of 11 different words, so one of 16 bands of 6 is equal in 99.6% of cases.
+BANDS, BAND_ROWS = 16, 6
+# Unrelated lines differ in about 32 of 64 SimHash bits, lines of similarity 0.9 in about 10.
+BITS_APART = 24
+BAND_NAMES = [f"band_{n}" for n in range(BANDS)]
 FILTER_BITS = 20
 PLACES = 0xC2B2AE3D27D4EB4F  # its powers weigh a line's words by place
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 # Each byte's bits, dealt to the eight bytes of a number.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).reshape(-1)
 
@@ -61,6 +64,15 @@ def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(counts > size[:, None] // 2, axis=1).view(np.uint64).reshape(-1)
 
 
+def minhash_bands(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each band, a 32-bit number for each non-empty run of hashes; equal where all its least hashes are."""
+    out = np.zeros((BANDS, len(first)), np.uint64)
+    for band, factors in zip(out, _FACTORS):
+        for factor in factors:
+            band[:] = mix(band + np.minimum.reduceat(hashes * factor, first))
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def occurrences(words: np.ndarray, line: np.ndarray) -> np.ndarray:
     """Hashes of each line's words together with how often they came before in the line.
 
@@ -78,7 +90,7 @@ def occurrences(words: np.ndarray, line: np.ndarray) -> np.ndarray:
 
 
 def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each line: key (null for lines left alone), SimHash and number of words."""
+    """A row for each line: key (null for lines left alone), SimHash, number of words and MinHash bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, up = WordReader(), powers(PLACES, 1 << 16)
@@ -87,8 +99,10 @@ def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 row, start, end = lines_of(words)
                 size, full = end - start, end > start
                 key, sim = line_keys(words, start, end, up), np.zeros(len(row), np.uint64)
+                bands = np.zeros((BANDS, len(row)), np.int32)
                 if full.any():
-                    sim[full] = simhash(occurrences(words.hash, np.repeat(np.arange(len(row)), size)), start[full])
+                    counted = occurrences(words.hash, np.repeat(np.arange(len(row)), size))
+                    sim[full], bands[:, full] = simhash(counted, start[full]), minhash_bands(counted, start[full])
                 number = np.arange(len(row)) - np.searchsorted(row, row)
                 yield pa.record_batch(
                     [
@@ -98,8 +112,9 @@ def _describe(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                         pa.array(key.view(np.int64), mask=size < least),
                         pa.array(sim.view(np.int64)),
                         pa.array(size.astype(np.int32)),
+                        *map(pa.array, bands),
                     ],
-                    ["doc_id", "row_key", "line", "key", "simhash", "words"],
+                    ["doc_id", "row_key", "line", "key", "simhash", "words", *BAND_NAMES],
                 )
 
     return run
@@ -143,10 +158,7 @@ def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the keys of nearly equal lines; ``lines`` has one row a key."""
     fuzzy = lines.where(F.col("words") >= LEAST_FUZZY_WORDS)
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    block = [F.shiftrightunsigned("simhash", a).bitwiseAND((1 << b - a) - 1) for a, b in zip(edges, edges[1:])]
-    # The group number holds which two blocks it is about and their bits.
-    groups = [(block[a] * (1 << 13) + block[b]) * 64 + n for n, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
+    groups = [F.col(name).cast("long") * BANDS + n for n, name in enumerate(BAND_NAMES)]
     members = fuzzy.select(F.explode(F.array(*groups)).alias("group"), F.col("key").alias("rank"), F.struct("key", "simhash", "words").alias("own"))
 
     def may_link(a: str, b: str) -> F.Column:
@@ -172,9 +184,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, similar
     """Keep one occurrence of each group of equal or nearly equal lines, the one with the least doc_id and line.
 
     ``docs`` has ``doc_id``, ``text`` and any other columns. Lines with fewer
-    than ``least_words`` words always stay. Lines of at least ten words are
-    nearly equal when their SimHashes differ in at most three of 64 bits and
-    the edit similarity of their words is ``similarity`` or more.
+    than ``least_words`` words always stay. Lines of at least five words are
+    nearly equal when the edit similarity of their words is ``similarity`` or more.
 
     Returns ``docs`` with shortened texts, and ``lines_dropped``, which
     replaces a column of that name. A text that loses all lines becomes empty;
@@ -182,13 +193,13 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, similar
     """
     row_key = F.xxhash64("doc_id", "text")
     texts = docs.select(row_key.alias("row_key"), "doc_id", "text").where("text is not null")
-    lines = stored(texts.mapInArrow(_describe(least_words), "doc_id long, row_key long, line int, key long, simhash long, words int"), "lines")
-    place = F.struct("doc_id", "row_key", "line")
+    lines = stored(texts.mapInArrow(_describe(least_words), "doc_id long, row_key long, line int, key long, simhash long, words int" + "".join(f", {name} int" for name in BAND_NAMES)), "lines")
+    place, described = F.struct("doc_id", "row_key", "line"), ["simhash", "words", *BAND_NAMES]
     firsts = lines.where("key is not null").groupBy("key").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.first("simhash").alias("simhash"), F.first("words").alias("words")
+        F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(name).alias(name) for name in described)
     )
-    firsts = stored(firsts.select("key", "simhash", "words", "first", (F.col("first") < F.col("last")).alias("repeats")), "first-lines")
-    links = similar_lines(texts, firsts.select("key", "simhash", "words"), similarity)
+    firsts = stored(firsts.select("key", *described, "first", (F.col("first") < F.col("last")).alias("repeats")), "first-lines")
+    links = similar_lines(texts, firsts.select("key", *described), similarity)
     # Only keys with a near copy may keep a line with another key.
     grouped = firsts.select("key", "first").join(components(links).withColumnRenamed("node", "key"), "key")
     grouped = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("kept")), "root").select("key", "kept")

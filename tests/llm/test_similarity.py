@@ -96,3 +96,26 @@ def test_repeated_lines(spark):
     assert found[4].text is None and found[5].text == "" and found[5].key == "k" and found[5].gram == 5
     assert found[6].text == "again and again and again\n"
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_nearly_equal_lines_of_each_length_are_found(spark):
+    """Invented pairs of lines, as far apart as counts as nearly equal."""
+    chance, sizes, pairs, rows = random.Random(5), [5, 7, 9, 10, 15, 20, 40, 80, 160], 200, []
+
+    def word():
+        return "".join(chance.choice("abcdefgh") for _ in range(5))
+
+    for size in sizes:
+        for _ in range(pairs):
+            one = [word() for _ in range(size)]
+            two = one.copy()
+            for at in chance.sample(range(size), size // 10):
+                two[at] = word()
+            if size < 10:
+                two.insert(chance.randrange(size + 1), word())
+            assert edit_similarity(one, two) >= 0.9
+            rows += [(len(rows) + i, " ".join(line), "k", size) for i, line in enumerate((one, two))]
+    dropped = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("lines_dropped = 1").collect()
+    assert all(r.doc_id % 2 for r in dropped)
+    found = {size: sum(r.gram == size for r in dropped) for size in sizes}
+    assert min(found.values()) >= 0.97 * pairs, found
