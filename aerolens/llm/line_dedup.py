@@ -22,8 +22,8 @@ from .linking import link_groups
 from .stored import stored
 from .words import Words, WordReader, mix, powers
 
-# Lines with fewer words are left alone: headings, separators, closing words.
-LEAST_WORDS = 5
+# Lines without a word are left alone: they part paragraphs.
+LEAST_WORDS = 1
 # In a shorter line one word more or less is too large a change to count as the same line.
 LEAST_FUZZY_WORDS = 5
 SIMILARITY = 0.9

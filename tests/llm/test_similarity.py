@@ -91,7 +91,7 @@ def test_repeated_lines(spark):
     ]
     found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found[1].text == rows[0][1]
-    assert found[2].text == "short line\nand these are somewhere else entirely"
+    assert found[2].text == "and these are somewhere else entirely"
     assert found[3].text == "" and found[3].lines_dropped == 1
     assert found[4].text is None and found[5].text == "" and found[5].key == "k" and found[5].gram == 5
     assert found[6].text == "again and again and again\n"
