@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .edits import common_length
-from .words import WordReader
+from .words import WordReader, Words
 
 FEATURE_BITS = 15
 DIRECTIONS = 96
 SPARE = 16  # more random directions than are kept
 ROUNDS = 2
-WINDOW, STEP = 32, 8
+WINDOW = 32
+# Other words would hide a short item in a whole window, so items with fewer words than this also have narrower ones.
+NARROW = {16: 32, 8: 16, 4: 8}
+STEPS = 4  # windows that start within a window's length
+WINDOWS_AT_ONCE = 1 << 14
 LEAST_COSINE = 0.5
 COPIED = 0.8  # share of an item's words that a document has in order
 REWORDED = 0.5  # enough if the answer is there too
@@ -106,39 +110,31 @@ def _search(table: np.ndarray, items: list[tuple[int, np.ndarray, np.ndarray]])
     wanted = np.stack([table[_feature(words)].sum(axis=0) for _, words, _ in items])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
 
+    sizes = np.array([len(words) for _, words, _ in items])
+    widths = [(WINDOW, np.arange(len(items)))] + [(width, np.flatnonzero(sizes < below)) for width, below in NARROW.items()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
-        blocks = WINDOW // STEP
         for batch in batches:
             out = []
             doc_ids = batch["doc_id"]
             for words in reader.read(batch["text"]):
                 if not len(words.hash):
                     continue
-                # Sums over STEP words, which never cross into the next text.
-                n = np.diff(words.first)
-                steps = -(-n // STEP)
-                row = np.repeat(np.arange(len(words)), steps)
-                number = np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)
-                start = words.first[row] + number * STEP
-                total = np.zeros((len(row) + 1, table.shape[1]), np.float32)
-                np.cumsum(np.add.reduceat(table[_feature(words.hash)], start), axis=0, out=total[1:])
-                end = np.arange(len(row)) + np.minimum(blocks, steps[row] - number)
-                vectors = total[end] - total[:-1]
-                vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-                near = vectors @ wanted.T
-                at, item = np.nonzero(near >= LEAST_COSINE)
+                near = [_near(table, words, width, wanted[some], some) for width, some in widths if len(some)]
+                row, item, start, cosine = (np.concatenate(parts) for parts in zip(*near))
+                order = np.lexsort((start, item, row))
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for place, which in zip(at, item):
-                    key = int(row[place]), int(which)
-                    cosine, first, last = best.get(key, (0.0, place, place))
-                    if place - last > 2 * blocks + len(items[which][1]) // STEP:
+                for key_row, which, place, value in zip(*(x[order].tolist() for x in (row, item, start, cosine))):
+                    key = key_row, which
+                    most, first, last = best.get(key, (0.0, place, place))
+                    if place - last > 2 * WINDOW + len(items[which][1]):
                         # Far from the run before: judge that one on its own.
-                        out += _verify(words, start, items, key, best.pop(key), doc_ids)
-                        cosine, first = 0.0, place
-                    best[key] = max(cosine, float(near[place, which])), first, place
+                        out += _verify(words, items, key, best.pop(key), doc_ids)
+                        most, first = 0.0, place
+                    best[key] = max(most, value), first, place
                 for key, found in best.items():
-                    out += _verify(words, start, items, key, found, doc_ids)
+                    out += _verify(words, items, key, found, doc_ids)
             columns = list(zip(*out)) if out else [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "first_word", "cosine", "shared", "has_answer"])
@@ -146,12 +142,33 @@ def _search(table: np.ndarray, items: list[tuple[int, np.ndarray, np.ndarray]])
     return run
 
 
-def _verify(words, start: np.ndarray, items: list, key: tuple[int, int], found: tuple[float, int, int], doc_ids: pa.Array) -> list[tuple]:
+def _near(table: np.ndarray, words: Words, width: int, wanted: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, item, first word and cosine of each window of ``width`` words that is near an item."""
+    step = width // STEPS
+    # Sums over step words, which never cross into the next text.
+    steps = -(-np.diff(words.first) // step)
+    row = np.repeat(np.arange(len(words)), steps)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)
+    start = words.first[row] + number * step
+    total = np.zeros((len(row) + 1, table.shape[1]), np.float32)
+    np.cumsum(np.add.reduceat(table[_feature(words.hash)], start), axis=0, out=total[1:])
+    end = np.arange(len(row)) + np.minimum(STEPS, steps[row] - number)
+    found = []
+    for a in range(0, len(row), WINDOWS_AT_ONCE):
+        vectors = total[end[a : a + WINDOWS_AT_ONCE]] - total[a : min(a + WINDOWS_AT_ONCE, len(row))]
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        near = vectors @ wanted.T
+        at, item = np.nonzero(near >= LEAST_COSINE)
+        found.append((row[a + at], items[item], start[a + at], near[at, item]))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _verify(words: Words, items: list, key: tuple[int, int], found: tuple[float, int, int], doc_ids: pa.Array) -> list[tuple]:
     row, which = key
     cosine, first, last = found
     item_id, wanted, answer = items[which]
-    a = max(int(words.first[row]), int(start[first]) - len(wanted))
-    b = min(int(words.first[row + 1]), int(start[last]) + WINDOW + len(wanted))
+    a = max(int(words.first[row]), first - len(wanted))
+    b = min(int(words.first[row + 1]), last + WINDOW + len(wanted))
     run = words.hash[a:b]
     # Words that the item lacks can't be in a common subsequence.
     shared = common_length(wanted.tolist(), run[np.isin(run, wanted)].tolist()) / len(wanted)

@@ -69,6 +69,16 @@ def test_leaks(spark, sf001):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_copied_items_among_thousands(spark, sf001):
+    """Items of 8 and 16 words, cut from one half of the texts and copied into the other."""
+    texts = [r.text.split() for r in read_table(spark, sf001, "documents").where("size(split(text, ' ')) > 150").orderBy("doc_id").limit(400).collect()]
+    items = [(10 * i + k, " ".join(words[12 * k : 12 * k + (8, 16)[k % 2]])) for i, words in enumerate(texts[::2]) for k in range(10)]
+    docs = [(i, " ".join([*words[:61], items[7 * i][1], *words[61:140]])) for i, words in enumerate(texts[1::2])]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    missed = {(i, items[7 * i][0]) for i, _ in docs} - {(r.doc_id, r.item_id) for r in found}
+    assert len(items) >= 1_500 and len(missed) <= 0.01 * len(docs), len(missed)
+
+
 def test_licences(spark):
     wrapped = "Permission" + SENTENCES["mit-grant"][10:].replace(" to deal", "\nto deal") + ":\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."
     rows = [(1, "Text\nReleased under the MIT License."), (2, wrapped), (3, "No license at all. None."), (4, None), (5, ""), (6, "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0.")]
