@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -15,6 +15,7 @@ from .decontaminate import find_leaks
 from .licences import scan_licences
 from .line_dedup import drop_repeated_lines
 from .ngram_join import similar_documents
+from .secrets import find_secrets
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .warc import assemble, read_records, write_captures
@@ -86,3 +87,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """List the licences that each document states."""
     return scan_licences(read_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials in every document, with counts and a digest of the three basic kinds to compare runs by."""
+    basic = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    found = find_secrets(read_table(spark, folder, "documents"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    digest = F.sha2(listed(of(*basic)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
