@@ -31,7 +31,7 @@ _LETTER_BITS, _PACKED = 21, 3
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BACKWARDS = np.uint64(0x5851F42D4C957F2D)
-_EDGES = "node long, letter int, child long"
+_EDGES = "node long, letter int, child long, next long"
 _ENDS = "node long, rest long, other long, other_n long"
 _WALKERS = "word_id long, n long, node long, child long, soon long, later long, rest long, shorter boolean"
 
@@ -102,11 +102,15 @@ def _both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges of each word's second half. A word's end has an edge (letter 0) to itself, for walkers that wait there."""
+    """The edges of each word's second half. A word's end has an edge (letter 0) to itself, for walkers that wait there.
+
+    ``next`` has a bit for the letter after the child.
+    """
     for _, paths in _both_ways(batches):
         at = np.flatnonzero(paths.late)
-        columns = _signed(paths.node[at]), paths.letter[at].astype(np.int32), _signed(paths.child(at))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "letter", "child"])
+        after = np.uint64(1) << (paths.letter[np.minimum(at + 1, paths.end[at])] & np.uint64(63))
+        columns = _signed(paths.node[at]), paths.letter[at].astype(np.int32), _signed(paths.child(at)), _signed(after)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "letter", "child", "next"])
 
 
 def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,22 +141,34 @@ def _walkers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word_id", "n", "node", "child", "soon", "later", "rest", "shorter"])
 
 
+def _letter(step: int) -> Column:
+    """The letter that a walker reads in its ``step``-th step, from 0."""
+    packed = F.shiftright("later" if step // _PACKED else "soon", step % _PACKED * _LETTER_BITS)
+    return packed.bitwiseAND(F.lit((1 << _LETTER_BITS) - 1)).cast("int")
+
+
+def _may_go_on(step: int) -> Column:
+    """False if no edge after the one just taken can have the walker's next letter. Such walkers needn't move."""
+    return F.call_function("shiftright", "next", _letter(step).bitwiseAND(F.lit(63))).bitwiseAND(F.lit(1)) == 1
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, each once: (word_id, n, other, other_n). ``words`` has distinct ``word``, ``word_id`` and ``n``."""
-    edges = stored(words.mapInArrow(_edges, _EDGES).distinct(), "trie")
+    edges = words.mapInArrow(_edges, _EDGES).groupBy("node", "letter", "child").agg(F.bit_or("next").alias("next"))
+    edges = stored(edges, "trie")
     walkers = words.mapInArrow(_walkers, _WALKERS)
     state = ["word_id", "n", "node", "soon", "later", "rest"]
     # A letter is lost: the walk goes on from the same node. The longer word of a pair finds the shorter one.
     lost = walkers.where("shorter").select(state)
     # A letter is replaced: the walk goes on from the node's other children. One word of a pair finds the other.
-    other = edges.where("letter > 0").select("node", F.col("child").alias("to"))
-    replaced = walkers.join(other, "node").where("to > child").select("word_id", "n", F.col("to").alias("node"), "soon", "later", "rest")
-    frontier = lost.unionByName(replaced)
+    other = edges.where("letter > 0").select("node", F.col("child").alias("to"), "next")
+    replaced = walkers.select(*state, "child").join(other, "node").where(F.col("to") > F.col("child")).where(_may_go_on(0))
+    frontier = lost.unionByName(replaced.withColumn("node", F.col("to")).select(state))
     for step in range(STEPS):
-        packed = F.shiftright("later" if step // _PACKED else "soon", step % _PACKED * _LETTER_BITS)
-        letter = packed.bitwiseAND(F.lit((1 << _LETTER_BITS) - 1)).cast("int")
-        frontier = frontier.withColumn("letter", letter).join(edges, ["node", "letter"])
-        frontier = frontier.select("word_id", "n", F.col("child").alias("node"), "soon", "later", "rest")
+        frontier = frontier.withColumn("letter", _letter(step)).join(edges, ["node", "letter"])
+        if step + 1 < STEPS:
+            frontier = frontier.where(_may_go_on(step + 1))
+        frontier = frontier.withColumn("node", F.col("child")).select(state)
     return frontier.join(words.mapInArrow(_ends, _ENDS), ["node", "rest"]).select("word_id", "n", "other", "other_n")
 
 
