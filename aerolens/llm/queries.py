@@ -12,6 +12,7 @@ from ..sources.tables import read_table
 from . import language, quality
 from .byte_bpe import encode_documents
 from .decontaminate import find_leaks
+from .lexical_search import rank_documents
 from .licences import scan_licences
 from .line_dedup import drop_repeated_lines
 from .ngram_join import similar_documents
@@ -103,3 +104,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
     digest = F.sha2(listed(of(*basic)), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item's words best, to review what the corpus says on it."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
