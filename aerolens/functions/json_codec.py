@@ -32,6 +32,9 @@ _WRAPPED = T.StructType([T.StructField("b", T.ArrayType(READING)), T.StructField
 # A bare non-finite number token (not valid JSON): after a colon, comma or
 # bracket and before a comma, brace or bracket, so text inside a string such as
 # "x,NaN" does not match.
+# Text after an object can close the array and write its own members beside it.
+# Such text has a bracket before a comma, and gives the wrapper more than two members.
+_CLOSED_ARRAY = r"\][ \t\n\r]*,"
 _BARE_NON_FINITE = r"[:,\[][ \t\n\r]*[-+]?(NaN|Infinity|INF)[ \t\n\r]*[,}\]]"
 
 
@@ -50,19 +53,23 @@ def _one_object(text: Column) -> Column:
     return body.startswith("{") & body.endswith("}")
 
 
-def decode_json(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFrame:
+def decode_json(df: DataFrame, text: Column, keep: list[str | Column], valid_as: str | None = None) -> DataFrame:
     """Decode ``text`` into the six reading columns, keeping ``keep`` in front.
 
+    ``valid_as`` names a further column that says whether the text is one JSON object.
+
     Two one-element ``inline`` generators fence the work. Catalyst does not
     push a later filter (say the alert rule) below a generator, so the body is
     parsed once per row (first fence) and the validity test is computed once
     per row and the typed fields are materialised (second fence) instead of
     being re-derived inside every pushed-down predicate that mentions them.
     """
+    wrapped = F.concat(F.lit('{"b":['), text, F.lit('],"e":1}'))
+    members = F.size(F.from_json(wrapped, "map<string,string>", _PARSE_OPTIONS))
     parsed_struct = F.struct(
         text.alias("__text"),
-        F.from_json(F.concat(F.lit('{"b":['), text, F.lit('],"e":1}')), _WRAPPED, _PARSE_OPTIONS).alias("__json"),
-        _one_object(text).alias("__object"),
+        F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS).alias("__json"),
+        (_one_object(text) & F.when(text.rlike(_CLOSED_ARRAY), members == 2).otherwise(True)).alias("__object"),
     )
     parsed = df.select(*keep, F.inline(F.array(parsed_struct)))
     kept = [c for c in parsed.columns if c not in ("__text", "__json", "__object")]
@@ -84,6 +91,8 @@ def decode_json(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFr
             # numbers too large for a double have no value that can be written back.
             v = F.when(F.abs(v) == F.lit(_INF), F.lit(None)).otherwise(v)
         out.append(F.when(F.col("__valid"), v).alias(f))
+    if valid_as:
+        out.append(F.coalesce("__valid", F.lit(False)).alias(valid_as))
     return checked.select(*kept, F.inline(F.array(F.struct(*out))))
 
 

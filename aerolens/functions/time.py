@@ -20,6 +20,9 @@ MS_PER_400_YEARS = 146_097 * MS_PER_DAY
 # into [1970, 2370).
 _ZONE_RANGE = (-9_223_372_036_000_000 + 2 * MS_PER_DAY, 9_223_372_036_000_000 - 2 * MS_PER_DAY)
 
+# First and last millisecond of the years 1 to 9999.
+_CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
+
 # Full English weekday names, Sunday first (1970-01-01 was a Thursday, index 4).
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
@@ -50,6 +53,11 @@ def utc_date(ms: Column) -> Column:
     return F.date_from_unix_date(_floor_div(ms, MS_PER_DAY).try_cast("int"))
 
 
+def day_in_calendar(ms: Column) -> Column:
+    """UTC date of an instant in the years 1 to 9999; null for all others."""
+    return F.when(ms.between(*_CALENDAR), utc_date(ms))
+
+
 def local_wall_clock(ms: Column, tz: str) -> Column:
     """Zone-less wall-clock time of the instant in zone ``tz``."""
     lo, hi = _ZONE_RANGE

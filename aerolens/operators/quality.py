@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_codec import message_text
+from ..functions.json_codec import decode_json, message_text
 from ..schema import ALERT_THRESHOLD, DOMAINS, READING_FIELDS
 from .alerts import is_alert
 from .decode import decode_messages
@@ -117,3 +117,28 @@ def out_of_range(rows: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
         flags.append(F.when(bad, F.lit(f)))
     out = rows.select(*keep, *READING_FIELDS, F.concat_ws(",", *flags).alias("bad_fields"))
     return out.where(F.col("bad_fields") != F.lit(""))
+
+
+def field_loss(messages: DataFrame) -> DataFrame:
+    """Which fields messages carry, and how often decoding loses their values.
+
+    One row per top-level name in bodies that are one JSON object, with escapes
+    resolved: ``messages`` that carry it, and ``lost``, those that give it a
+    value other than null which decoding doesn't keep. A name that a body
+    repeats counts once. Names are counted within each task before they move.
+    """
+    text = F.col("value").cast("string")
+    # Unlike a struct, a map keeps unknown and repeated names.
+    members = F.map_entries(F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}))
+    rows = decode_json(messages, text, [members.alias("members")], valid_as="valid").where("valid")
+    given = F.transform("members", lambda m: F.struct(m["key"].alias("field"), m["value"].isNotNull().alias("given")))
+    # Of a repeated name, the entry with a value stays: true sorts after false.
+    def last(entries):
+        return F.filter(entries, lambda m, i: F.coalesce(F.get(entries, i + 1)["field"] != m["field"], F.lit(True)))
+
+    kept = F.lit(False)
+    for f in READING_FIELDS:
+        kept = kept | ((F.col("m.field") == f) & F.col(f).isNotNull())
+    each = rows.select(*READING_FIELDS, F.explode(F.transform(F.array(F.array_sort(given)), last)[0]).alias("m"))
+    lost = F.count_if(F.col("m.given") & ~kept)
+    return each.groupBy(F.col("m.field").alias("field")).agg(F.count(F.lit(1)).alias("messages"), lost.alias("lost")).orderBy("field")

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import alert_audits as audits
 from ..operators import alerts as A
 from ..operators import dedup as D
 from ..operators import lake as L
 from ..operators import quality as Q
 from ..operators import reports as R
+from ..operators.curation import curated
 from ..operators.decode import decode_messages
 from ..session import work_dir
+from ..sinks.curated import read_curated, write_curated
 from ..sinks.files import write_report, write_table
 from ..sinks.topic import TopicFiles
 from ..sources.tables import ALERTS_TOPIC, LAKE_COMMITS, LAKE_LINES, READINGS_TOPIC, read_table
@@ -124,6 +127,16 @@ def alert_idempotency_keys(spark: SparkSession, tables: str) -> DataFrame:
     return D.with_delivery_key(decode_messages(_alert_topic(spark, tables)))
 
 
+def topic_field_loss(spark: SparkSession, tables: str) -> DataFrame:
+    """Which fields producers send, and how often decoding loses their values."""
+    return Q.field_loss(_readings(spark, tables))
+
+
+def alert_threshold_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts that each threshold from 0.0 to 0.99 would raise, in all and in the busiest minute."""
+    return audits.threshold_plan(_readings(spark, tables))
+
+
 # Lake queries -------------------------------------------------------------
 
 
@@ -225,6 +238,21 @@ def archive_lag(spark: SparkSession, tables: str) -> DataFrame:
     return L.archive_lag(L.committed_lines(lines, commits), commits)
 
 
+def alert_count_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's alert count as it stood after each day on which the archive added to it."""
+    commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action", "modification_time")
+    return audits.alert_count_revisions(_lines(spark, tables), commits)
+
+
+def curate_lake(spark: SparkSession, tables: str) -> DataFrame:
+    """Split the lake into a clean table by day and a quarantine table, and return the rows of both."""
+    lines = _lines(spark, tables)
+    commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action")
+    clean, rejected = work_dir(spark, "clean-readings"), work_dir(spark, "rejected-readings")
+    write_curated(curated(L.lake_rows(lines, commits, provenance=False)), clean, rejected)
+    return read_curated(spark, clean, rejected)
+
+
 def alert_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """Lake alerts per 10-degree latitude/longitude cell, busiest first."""
     return R.alert_hotspots(_lake(spark, tables), cell_degrees=10.0)

@@ -51,6 +51,9 @@ COMMIT = T.StructType(
 # A reading is an alert when its risk score is strictly above this value.
 ALERT_THRESHOLD = 0.9
 
+# Timestamps that a producer can mean: [low, high), up to the end of the year 9999.
+TIMESTAMP_DOMAIN = (1, 253_402_300_800_000)
+
 # Domains the producer documents for each double field: [low, high).
 DOMAINS = {
     "latitude": (-90.0, 90.0),
