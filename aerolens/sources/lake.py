@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import re
 
-from ..schema import COMMIT
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOG_ENTRY = "path string, size bigint, isDir boolean, modificationTime bigint, blockReplication int, blockSize bigint, action string"
 
@@ -28,7 +28,7 @@ def read_lake_lines(spark: SparkSession, path: str, stream: bool = False, max_fi
 
 
 def read_all_lake_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``*.json`` file under the lake folder, listed in the log or not (for audits).
+    """Every data file under the lake folder, listed in the log or not (for audits).
 
     Reading the folder itself would go through the sink's log; a glob over its
     entries lists the files directly.
@@ -36,42 +36,72 @@ def read_all_lake_lines(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.{json,txt}")
         .text(f"{path.rstrip('/')}/*")
     )
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
-def read_commit_log(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The sink's commit log as rows of the commit layout, one per committed file.
+def log_batches(spark: SparkSession, lake: str) -> tuple[list[int], list[int]]:
+    """Numbers of the compacted and of the plain log files, in ascending order.
 
-    Log files hold a version line then one JSON entry per file; compacted files
-    repeat earlier entries, so each path is kept once with its earliest batch.
-    Spark's file readers skip ``_spark_metadata`` folders, so the log is listed
-    through Hadoop's text input instead; entries are still parsed by Spark.
-    Each log file is read whole by one task; compacted log files grow with the
-    number of committed files (about 200 bytes per file).
+    A log file is named after its batch. A compacted one (``9.compact``) lists
+    the files of all batches so far, so the newest of these and the plain ones
+    after it say what is in the lake. Earlier ones are deleted after a while.
     """
-    log_dir = f"{lake_path.rstrip('/')}/_spark_metadata"
-    files = spark.sparkContext.wholeTextFiles(f"{log_dir}/[0-9]*")
-    lines = files.flatMap(lambda kv: [(kv[0].rsplit("/", 1)[-1], line) for line in kv[1].split("\n")])
-    log = spark.createDataFrame(lines, "file_name string, value string")
-    entries = log.where(F.col("value").startswith("{")).select(
-        F.from_json("value", _LOG_ENTRY).alias("e"),
-        F.regexp_extract(F.col("file_name"), r"^(\d+)", 1).cast("bigint").alias("batch_id"),
-    )
-    # The log writes local URIs as scheme:///path while Spark's readers report
-    # scheme:/path; both name one file, so paths take the readers' form.
-    path = F.regexp_replace(F.col("e.path"), r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
-    flat = entries.select(
-        path.alias("path"),
+    folder = spark._jvm.org.apache.hadoop.fs.Path(log_folder(lake))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    compacted = [int(n.removesuffix(".compact")) for n in names if re.fullmatch(r"\d+\.compact", n)]
+    return sorted(compacted), sorted(int(n) for n in names if n.isdecimal())
+
+
+def log_folder(lake: str) -> str:
+    return f"{lake.rstrip('/')}/_spark_metadata"
+
+
+def reader_path(path: Column) -> Column:
+    """A path of the log as Spark's readers report it: they write ``scheme:/path`` where the log has ``scheme:///path``."""
+    return F.regexp_replace(path, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of one log file (or a pattern) as JSON ``line``, read in splits.
+
+    Spark's SQL readers skip ``_spark_metadata`` folders, hence the text input of Spark's core.
+    """
+    lines = spark.createDataFrame(spark.sparkContext.textFile(path).map(lambda line: (line,)), "line string")
+    return lines.where(F.col("line").startswith("{"))
+
+
+def read_commit_log(spark: SparkSession, lake: str) -> DataFrame:
+    """The lake's commit log in the commit layout, one row per committed file.
+
+    ``batch_id`` is null for files whose own log file is gone: a compacted log
+    doesn't tell the batches that it sums up. Compacted logs grow with the lake
+    and are read in splits; only the few plain ones are read whole.
+    """
+    compacted, plain = log_batches(spark, lake)
+    folder, newest = log_folder(lake), max(compacted, default=-1)
+    entries = spark.createDataFrame([], "line string, seen bigint")
+    for batch in compacted:
+        entries = entries.unionByName(read_log_lines(spark, f"{folder}/{batch}.compact").withColumn("seen", F.lit(batch).cast("bigint")))
+    if plain:
+        whole = spark.sparkContext.wholeTextFiles(",".join(f"{folder}/{batch}" for batch in plain))
+        rows = whole.flatMap(lambda kv: [(line, int(kv[0].rsplit("/", 1)[-1])) for line in kv[1].split("\n") if line.startswith("{")])
+        entries = entries.unionByName(spark.createDataFrame(rows, entries.schema))
+    # What the oldest compacted log lists may be older than itself, unless all logs before it are still there.
+    told = F.col("seen") != (compacted[0] if compacted and compacted[0] not in (0, len([b for b in plain if b < compacted[0]])) else -1)
+    parsed = entries.select(F.from_json("line", _LOG_ENTRY).alias("e"), "seen")
+    files = parsed.groupBy(reader_path(F.col("e.path")).alias("path")).agg(
+        F.max_by("e", "seen").alias("e"), F.min("seen").alias("seen"), F.max("seen").alias("last"))
+    return files.where(F.col("last") >= newest).select(
+        "path",
         F.col("e.size").alias("size"),
         F.col("e.isDir").alias("is_dir"),
         F.col("e.modificationTime").alias("modification_time"),
         F.col("e.blockReplication").alias("block_replication"),
         F.col("e.blockSize").alias("block_size"),
         F.col("e.action").alias("action"),
-        "batch_id",
+        F.when(told, F.col("seen")).alias("batch_id"),
     )
-    firsts = flat.groupBy("path").agg(F.min_by(F.struct(*[c for c in COMMIT.fieldNames()]), F.col("batch_id")).alias("c"))
-    return firsts.select("c.*")
