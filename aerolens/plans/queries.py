@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import MS_PER_DAY
 from ..operators import alert_audits as audits
 from ..operators import alerts as A
 from ..operators import dedup as D
@@ -18,6 +19,7 @@ from ..sinks.curated import read_curated, write_curated
 from ..sinks.files import write_report, write_table
 from ..sinks.topic import TopicFiles
 from ..sources.tables import ALERTS_TOPIC, LAKE_COMMITS, LAKE_LINES, READINGS_TOPIC, read_table
+from .report_sets import changed_figures, current_set, publish_reports, read_set
 from .reports_job import read_report, run_reports
 
 LAKE_VIEW = "lake_readings"
@@ -244,6 +246,16 @@ def alert_count_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return audits.alert_count_revisions(_lines(spark, tables), commits)
 
 
+def publish_alert_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the reports as of a week before the last commit, then today's, and list the figures that changed."""
+    lines, out = _lines(spark, tables), work_dir(spark, "report-sets")
+    commits = read_table(spark, tables, LAKE_COMMITS).select("path", "action", "modification_time")
+    week_ago = (commits.agg(F.max("modification_time")).first()[0] or 0) - 7 * MS_PER_DAY
+    earlier = publish_reports(spark, L.lake_rows(lines, commits.where(F.col("modification_time") <= week_ago)), out)
+    publish_reports(spark, L.lake_rows(lines, commits), out)
+    return changed_figures(read_set(spark, earlier), read_set(spark, current_set(spark, out)))
+
+
 def curate_lake(spark: SparkSession, tables: str) -> DataFrame:
     """Split the lake into a clean table by day and a quarantine table, and return the rows of both."""
     lines = _lines(spark, tables)

@@ -15,9 +15,12 @@ import json
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # (url, body, headers, timeout) -> (status, retry_after_seconds or None)
 Transport = Callable[[str, bytes, dict, float], tuple[int, float | None]]
@@ -137,6 +140,63 @@ class WebhookReceiver:
         sent.write.mode("overwrite").parquet(f"{self.log_to}/batch={batch_id}")
 
 
+def _try_batches(batches, url: str, transport: Transport, max_retries: int, backoff_s: float, timeout_s: float,
+                 headers: dict | None):
+    """Send each row of each Arrow batch; yield all rows with their status, null for those refused."""
+    import pyarrow as pa
+
+    for batch in batches:
+        statuses = []
+        for payload, key in zip(batch.column("payload").to_pylist(), batch.column("delivery_key").to_pylist()):
+            try:
+                statuses.append(send_one(url, payload.encode("utf-8"), key, transport, max_retries, backoff_s, timeout_s, headers))
+            except DeliveryError:
+                statuses.append(None)
+        columns = [*batch.columns, pa.array(statuses, pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "status"])
+
+
+class LedgerReceiver(WebhookReceiver):
+    """POST each delivery key once, with a lasting record of what was accepted.
+
+    Rows need ``payload`` and ``delivery_key``; all their columns are recorded
+    in the ledger, a Parquet table at ``log_to``. Rows whose key it holds are
+    not sent again, whichever batch they come in, and of rows with equal keys
+    one is sent. A refused notification fails the batch only when all others
+    have been tried and recorded, so the next run sends just the rest. Only what
+    a task had sent when its executor was lost is sent twice, with the same
+    idempotency key.
+    """
+
+    def __init__(self, url: str, log_to: str, **options):
+        super().__init__(url, log_to=log_to, **options)
+
+    def accepted(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The ledger's accepted notifications, in the columns of ``schema``."""
+        whole = StructType([*schema.fields, StructField("status", IntegerType())])
+        try:
+            return spark.read.schema(whole).parquet(self.log_to).where("status is not null").select(*schema.names)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def deliver(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        keys = batch.select("delivery_key")
+        # The ledger is long and a batch short: only the ledger's keys that the batch has take part in the join.
+        known = self.accepted(batch.sparkSession, keys.schema).join(keys.distinct(), "delivery_key", "left_semi")
+        rest = batch.dropDuplicates(["delivery_key"]).join(known, "delivery_key", "left_anti").select(*batch.columns)
+        rest = rest.repartition(self.max_senders, "delivery_key")
+        tried = StructType([*batch.schema.fields, StructField("status", IntegerType())])
+        attempt = f"{self.log_to}/attempt={batch_id}-{uuid.uuid4().hex[:12]}"
+        rest.mapInArrow(functools.partial(_try_batches, **self._options()), tried).write.parquet(attempt)
+        batch.unpersist()
+        refused = batch.sparkSession.read.schema(tried).parquet(attempt).where("status is null").count()
+        if refused:
+            raise DeliveryError(f"{refused} notification(s) refused; the others are recorded")
+
+
 class OutboxReceiver:
     """Write each batch's payloads under ``<path>/batch=<id>`` (replaced if the batch re-runs)."""
 

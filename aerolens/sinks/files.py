@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schema import READING_FIELDS
@@ -27,6 +27,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.parquet(path)
 
 
+def replace_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Put a copy of the only part file in ``folder`` at ``path``; readers find the old file there or the new one, never neither."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    (written,) = source.getFileSystem(conf).globStatus(hadoop.Path(source, "part-*"))
+    # Only a file next to the target can replace it in one step.
+    beside = hadoop.Path(target.getParent(), f".{target.getName()}.{source.getName()}.tmp")
+    files = target.getFileSystem(conf)
+    hadoop.FileUtil.copy(source.getFileSystem(conf), written.getPath(), files, beside, False, True, conf)
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(beside, target, how)
+
+
 def write_lake(
     readings: DataFrame,
     path: str,

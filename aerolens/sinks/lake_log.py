@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.lake import log_batches, log_folder, read_log_lines, reader_path
+from .files import replace_file
 
 
 def write_unseen(lines: DataFrame, lake: str) -> DataFrame:
@@ -63,16 +64,7 @@ def write_log_file(lines: DataFrame, path: str) -> None:
     first = spark.range(1).select(F.lit("v1").alias("line"), F.lit(0).alias("place"))
     whole = first.unionByName(lines.select("line", F.lit(1).alias("place"))).repartition(1).sortWithinPartitions("place", "line")
     whole.select("line").write.text(folder)
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    source, target = hadoop.Path(folder), hadoop.Path(path)
-    (written,) = source.getFileSystem(conf).globStatus(hadoop.Path(source, "part-*"))
-    # Only a file next to the target can replace it in one step.
-    beside = hadoop.Path(target.getParent(), f".{target.getName()}.{source.getName()}.tmp")
-    files = target.getFileSystem(conf)
-    hadoop.FileUtil.copy(source.getFileSystem(conf), written.getPath(), files, beside, False, True, conf)
-    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    how[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(beside, target, how)
+    replace_file(spark, folder, path)
 
 
 def change_log(spark: SparkSession, lake: str, added: DataFrame, removed: DataFrame | None = None) -> None:

@@ -12,8 +12,9 @@ from ..functions.keys import delivery_key
 from ..functions.text import alert_text, payload
 from ..operators.alerts import alerts, encode_messages
 from ..operators.decode import decode_messages
-from ..schema import ALERT_THRESHOLD
+from ..schema import ALERT_THRESHOLD, READING_FIELDS
 from ..sinks.console import print_batch
+from ..sinks.delivery import LedgerReceiver
 from ..sinks.files import ONE_MINUTE, write_lake
 
 
@@ -61,6 +62,18 @@ def notify(messages: DataFrame, receiver, checkpoint: str, trigger: dict | None
     return w.start()
 
 
+def notify_once(messages: DataFrame, receiver: LedgerReceiver, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Send each distinct alert once, however often the topic repeats it and wherever a run failed.
+
+    Alerts are the same if their six values are. The receiver's ledger keeps
+    these, beside the payload.
+    """
+    rows = decode_messages(messages, keep=())
+    sent = rows.select(*READING_FIELDS, payload(alert_text()).alias("payload"), delivery_key().alias("delivery_key"))
+    w = sent.writeStream.foreachBatch(receiver.deliver).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or ONE_MINUTE)).start()
+
+
 def monitored_messages(messages: DataFrame) -> DataFrame:
     """Every message decoded and encoded again as key and value."""
     return encode_messages(decode_messages(messages, keep=("partition", "offset")), keep=("partition", "offset"))
