@@ -170,11 +170,23 @@ def _verify(words: Words, items: list, key: tuple[int, int], found: tuple[float,
     a = max(int(words.first[row]), first - len(wanted))
     b = min(int(words.first[row + 1]), last + WINDOW + len(wanted))
     run = words.hash[a:b]
-    # Words that the item lacks can't be in a common subsequence.
-    shared = common_length(wanted.tolist(), run[np.isin(run, wanted)].tolist()) / len(wanted)
-    has_answer = bool(len(answer)) and common_length(answer.tolist(), run[np.isin(run, answer)].tolist()) == len(answer)
-    if shared >= COPIED or shared >= REWORDED and has_answer:
-        return [(doc_ids[words.row + row].as_py(), item_id, a - int(words.first[row]), cosine, shared, has_answer)]
+    size = len(wanted)
+
+    def judged(start: int, end: int) -> tuple[float, bool]:
+        part = run[start:end]
+        # Words that the item lacks can't be in a common subsequence.
+        shared = common_length(wanted.tolist(), part[np.isin(part, wanted)].tolist()) / size
+        return shared, bool(len(answer)) and common_length(answer.tolist(), part[np.isin(part, answer)].tolist()) == len(answer)
+
+    def leaks(shared: float, has_answer: bool) -> bool:
+        return shared >= COPIED or shared >= REWORDED and has_answer
+
+    # In a long run an item's words turn up in order by chance, so they have to stand within one and a half times its length.
+    if leaks(*judged(0, len(run))):
+        places = range(0, max(len(run) - size, 1), max(size // 4, 1))
+        (shared, has_answer), at = max(((judged(s, s + size + size // 2), -s) for s in places), key=lambda x: (leaks(*x[0]), x))
+        if leaks(shared, has_answer):
+            return [(doc_ids[words.row + row].as_py(), item_id, a - at - int(words.first[row]), cosine, shared, has_answer)]
     return []
 
 
@@ -183,7 +195,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without one,
     an item's last words count as its answer. An item leaks where a stretch of a
-    document has 80 per cent of its words in order, or 50 per cent and the answer.
+    document, half as long again as the item, has 80 per cent of its words in
+    order, or 50 per cent and the answer.
 
     Returns a row per leak: ``doc_id``, ``item_id``, ``first_word`` (where the
     stretch starts), ``cosine``, ``shared`` (the share of words) and

@@ -16,6 +16,16 @@ def bucket(x: np.ndarray, salt: int) -> np.ndarray:
     return (((x + np.uint64(salt)) * _BY) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
+def _within_rows(features: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out runs of ``size`` units that go on into the next row; ``first`` has each row's first unit."""
+    own = np.ones(len(features), bool)
+    for k in range(1, size):
+        before = first[1:-1] - k
+        own[before[(before >= 0) & (before < len(own))]] = False
+    starts = np.concatenate([[0], np.cumsum(own)])
+    return features[own], starts[np.minimum(first, len(features))]
+
+
 def byte_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Features for every run of ``size`` (up to 8) lower-cased bytes, and where each row's start."""
     data = np.where((words.data >= 65) & (words.data <= 90), words.data | 32, words.data).astype(np.uint64)
@@ -24,14 +34,13 @@ def byte_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     grams = data[: len(data) - size + 1].copy()
     for k in range(1, size):
         grams |= data[k : len(data) - size + 1 + k] << np.uint64(8 * k)
-    # Runs that cross into the next row count for the row they start in: at most size - 1 of them.
-    return bucket(grams, size), np.minimum(words.offsets, len(grams))
+    return _within_rows(bucket(grams, size), words.offsets, size)
 
 
 def word_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Features for every run of one or two words, and where each row's start."""
     h = words.hash if size == 1 else words.hash[:-1] + words.hash[1:] * np.uint64(3)
-    return bucket(h, 100 + size), np.minimum(words.first, len(h))
+    return _within_rows(bucket(h, 100 + size), words.first, size)
 
 
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

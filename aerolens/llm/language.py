@@ -66,12 +66,13 @@ def train(labelled: DataFrame, rejected: float = 0.02) -> LanguageModel:
     About ``TEXTS_PER_LANGUAGE`` texts a language are used, never over twice that. A fifth of them
     is kept back to calibrate: the scores' temperature is the one that makes
     those texts likeliest, and ``least`` is the probability that all but the
-    share ``rejected`` of those correctly recognised reach.
+    share ``rejected`` of those correctly recognised reach. A model of no texts
+    knows no language, and calls every text ``und``.
     """
     texts = labelled.where("lang is not null and length(text) > 0").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([UNKNOWN], np.zeros((1 << BITS, 1), np.float32), np.zeros(1), 1.0, 1.0)
     languages = sorted(sizes)
     # A text's hash decides whether it is in the share taken of its language.
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / sizes[lang]))))
@@ -108,6 +109,7 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
             p = model.probabilities(np.concatenate(found)) if found else np.zeros((0, len(names)))
             letters = batch["has_letter"].to_numpy(zero_copy_only=False).astype(bool)
             best = np.where(letters, names[p.argmax(axis=1)], UNKNOWN)
+            letters &= best != UNKNOWN
             score = np.where(letters, p.max(axis=1), 0.0) if len(p) else np.zeros(0)
             rows = [batch["doc_id"], pa.array(best, pa.string()), pa.array(score.astype(float)), pa.array(letters & (score >= model.least))]
             yield pa.record_batch(rows, ["doc_id", "lang_pred", "score", "sure"])
