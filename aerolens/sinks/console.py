@@ -1,21 +1,31 @@
-"""Printing micro-batches on the driver's console."""
+"""Printing micro-batches where they are processed."""
 
 from __future__ import annotations
 
-import sys
+import functools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 
-def print_batch(batch: DataFrame, batch_id: int, columns: tuple[str, ...] = ("key", "value"), out=None) -> None:
+def _print(rows: Iterator[Row], title: str) -> None:
+    print(title)
+    for row in rows:
+        print(row["line"])
+
+
+def print_batch(batch: DataFrame, batch_id: int, columns: tuple[str, ...] = ("key", "value"), folder: str | None = None) -> None:
     """Print every row of the batch, untruncated, one ``key | value`` line each.
 
-    Rows stream to the driver one partition at a time (``toLocalIterator``), so
-    printing a large batch never holds it whole in driver memory.
+    Each task prints its own rows: on the console of a local session, and in the
+    executors' logs on a cluster. No row passes through the driver, so a large
+    batch costs no more than its tasks. With ``folder`` the lines go to text
+    files under ``<folder>/batch=<id>`` instead, which a re-run batch replaces.
     """
-    out = out or sys.stdout
-    out.write(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------\n")
-    out.write(" | ".join(columns) + "\n")
-    for row in batch.select(*columns).toLocalIterator():
-        out.write(" | ".join("null" if row[c] is None else str(row[c]) for c in columns) + "\n")
-    out.flush()
+    shown = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
+    lines = batch.select(F.concat_ws(" | ", *shown).alias("line"))
+    if folder:
+        lines.write.mode("overwrite").text(f"{folder.rstrip('/')}/batch={batch_id}")
+    else:
+        lines.foreachPartition(functools.partial(_print, title=f"Batch: {batch_id}, {' | '.join(columns)}"))

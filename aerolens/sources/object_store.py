@@ -21,7 +21,8 @@ def object_store_conf(
 
     ``path_style`` addresses buckets as ``endpoint/bucket`` (needed by most
     self-hosted stores). ``committer`` selects an S3A output committer so task
-    output is not committed by renames, which object stores do not make atomic.
+    output is not committed by renames, which object stores do not make atomic;
+    this needs Spark's ``spark-hadoop-cloud`` module on the classpath.
     """
     conf = {
         "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
@@ -39,6 +40,10 @@ def object_store_conf(
         conf["spark.hadoop.fs.s3a.committer.name"] = committer
         if committer == "magic":
             conf["spark.hadoop.fs.s3a.committer.magic.enabled"] = "true"
+        # Without these, Spark's own writers go on committing by renames.
+        conf["spark.hadoop.mapreduce.outputcommitter.factory.scheme.s3a"] = "org.apache.hadoop.fs.s3a.commit.S3ACommitterFactory"
+        conf["spark.sql.sources.commitProtocolClass"] = "org.apache.spark.internal.io.cloud.PathOutputCommitProtocol"
+        conf["spark.sql.parquet.output.committer.class"] = "org.apache.spark.internal.io.cloud.BindingParquetOutputCommitter"
     return conf
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -79,26 +80,14 @@ def monitored_messages(messages: DataFrame) -> DataFrame:
     return encode_messages(decode_messages(messages, keep=("partition", "offset")), keep=("partition", "offset"))
 
 
-class _Monitor:
-    def __init__(self, record_to: str | None, out=None):
-        self.record_to = record_to
-        self.out = out
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        print_batch(batch, batch_id, out=self.out)
-        if self.record_to:
-            batch.write.mode("overwrite").parquet(f"{self.record_to.rstrip('/')}/batch={batch_id}")
-
-
-def monitor(messages: DataFrame, checkpoint: str, trigger: dict | None = None, record_to: str | None = None,
-            out=None) -> StreamingQuery:
+def monitor(messages: DataFrame, checkpoint: str, trigger: dict | None = None, folder: str | None = None) -> StreamingQuery:
     """Print every message, decoded and re-encoded, untruncated, once per trigger.
 
-    ``record_to`` also keeps the printed rows as Parquet, one folder per batch.
+    ``folder`` collects the lines in text files instead (see ``print_batch``).
     """
     return (
         monitored_messages(messages)
-        .writeStream.foreachBatch(_Monitor(record_to, out))
+        .writeStream.foreachBatch(functools.partial(print_batch, folder=folder))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or ONE_MINUTE))
         .start()
@@ -113,7 +102,7 @@ def start_pipeline(
     receiver,
     checkpoints: dict[str, str],
     trigger: dict | None = None,
-    monitor_out=None,
+    monitor_folder: str | None = None,
 ) -> list[StreamingQuery]:
     """Start archive, route and notify (and optionally the console monitor).
 
@@ -137,7 +126,7 @@ def start_pipeline(
     notify_trigger = trigger if bounded else None
     queries.append(notify(alerts_source(), receiver, checkpoints["notify"], notify_trigger))
     if "monitor" in checkpoints:
-        queries.append(monitor(alerts_source(), checkpoints["monitor"], trigger, out=monitor_out))
+        queries.append(monitor(alerts_source(), checkpoints["monitor"], trigger, monitor_folder))
     if bounded:
         for q in queries:
             q.awaitTermination()
