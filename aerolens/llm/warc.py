@@ -7,6 +7,7 @@ name the response in WARC-Concurrent-To, wherever in the archive they stand.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import sha1
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAGES_PER_FILE = 2_000
+GZIP = b"\x1f\x8b\x08"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
     "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, date string, "
@@ -46,7 +48,7 @@ def _urn(kind: str, digest: Column) -> Column:
 
 
 def write_captures(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", least_bytes: int = 0) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC/1.1 files into the new folder ``path``.
+    """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC/1.1 files into the new folder ``path``.
 
     The payload is the html in UTF-8; null counts as empty. Of pages with equal
     payloads of at least ``least_bytes``, the one with the largest page_id is a
@@ -66,7 +68,9 @@ def write_captures(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         return F.concat(head, F.lit("\r\n"), block, F.lit(end))
 
     host = F.coalesce(F.parse_url(F.when(F.col("url").rlike(r"^https?://[\w.:-]+(/[\w/.-]*)?$"), F.col("url")), F.lit("HOST")), F.lit(""))
-    request = F.concat(_lines("GET / HTTP/1.1", _field("Host", host)), F.lit("\r\n"))
+    target = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^#]*)", 1)
+    target = F.when(target.startswith("/"), target).otherwise(F.concat(F.lit("/"), target))
+    request = F.concat(_lines(F.concat(F.lit("GET "), target, F.lit(" HTTP/1.1")), _field("Host", host)), F.lit("\r\n"))
     http = F.concat(_lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", _field("Content-Length", F.col("bytes").cast("string"))), F.lit("\r\n"))
     together = _field("WARC-Concurrent-To", F.col("id"))
     text = F.concat(
@@ -81,7 +85,8 @@ def write_captures(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         record(F.lit("metadata"), _urn("metadata", F.col("id")), "application/warc-fields", _lines(_field("page-id", F.col("page_id").cast("string"))), together, end="\r\n\r"),
     )
     # The writer ends each row with the newline that the last record lacks.
-    rows.select(text.alias("text")).write.option("maxRecordsPerFile", PAGES_PER_FILE).option("lineSep", "\n").text(path)
+    writer = rows.select(text.alias("text")).write.option("compression", "gzip").option("lineSep", "\n")
+    writer.option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
 
 
 def _headers(data: memoryview | bytes) -> dict[str, str]:
@@ -89,17 +94,50 @@ def _headers(data: memoryview | bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
+def unpacked(data: bytes) -> bytes:
+    """The content of a gzipped file, with one member for the file or one a record; other data as it is.
+
+    A damaged member gives what can be read of it, and the next one is looked for.
+    """
+    parts = []
+    while data.startswith(GZIP):
+        member = zlib.decompressobj(31)
+        try:
+            for at in range(0, len(data), 1 << 16):
+                parts.append(member.decompress(data[at : at + (1 << 16)]))
+                if member.eof:
+                    data = member.unused_data + data[at + (1 << 16) :]
+                    break
+            else:
+                break
+        except zlib.error:
+            data = data[data.find(GZIP, 1) :] if data.find(GZIP, 1) > 0 else b""
+            parts.append(b"\n")
+    return b"".join(parts) if parts else data
+
+
+def _complete(data: bytes, after: int) -> bool:
+    """Whether a record can end at ``after``: blank lines and another record follow, or nothing."""
+    return 0 <= after <= len(data) and (after == len(data) or data[after : after + 4] == b"\r\n\r\n"[: len(data) - after])
+
+
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one WARC file, by their Content-Length. A damaged record ends the file."""
-    at = data.find(b"WARC/")
+    """The records of one WARC file, by their Content-Length.
+
+    After a damaged record, whose length is missing or doesn't lead to the next
+    record, reading goes on at the next line that starts one.
+    """
+    at = 0 if data.startswith(b"WARC/") else data.find(b"\nWARC/") + 1 or -1
     while 0 <= at < len(data):
         end = data.find(b"\r\n\r\n", at)
         if end < 0:
             return
         head = _headers(data[at:end])
         length = head.get("content-length", "")
-        if not length.isdigit() or end + 4 + int(length) > len(data):
-            return
+        after = end + 4 + int(length) if length.isdigit() else -1
+        if not _complete(data, after):
+            at = data.find(b"\nWARC/", at) + 1 or -1
+            continue
         block = data[end + 4 : end + 4 + int(length)]
         kind, http, fields, payload = head.get("warc-type"), {}, {}, None
         if kind in ("response", "revisit", "request"):
@@ -113,7 +151,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
             "target_uri": head.get("warc-target-uri"), "date": head.get("warc-date"), "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             "http_length": int(size) if size.isdigit() else None, "fields": fields, "payload": payload if kind == "response" else None,
         }
-        at = data.find(b"WARC/", end + 4 + int(length))
+        at = data.find(b"WARC/", after)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +164,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
         for content in files["content"]:
             rows, size = [], 0
-            for row in parse_records(content.as_py()):
+            for row in parse_records(unpacked(content.as_py())):
                 rows.append(row)
                 size += len(row["payload"] or b"")
                 if size > 8 << 20 or len(rows) >= 3_000:

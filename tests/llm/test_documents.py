@@ -168,3 +168,27 @@ def test_captures(spark, tmp_dir):
         assert r.capture.record_type == ("revisit" if page_id in (1, 3) else "response")
         assert r.capture.record_type == "revisit" or bytes(r.capture.payload) == payload
     assert found["1"].capture.refers_to == found["2"].capture.record_id
+
+
+def _record(number, body):
+    return f"WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: <{number}>\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+
+
+def test_compressed_archives_with_a_damaged_record(spark, tmp_dir):
+    import gzip
+    import random
+
+    bodies = ["page-id: 1", "page-id: 2", f"note: {random.Random(1).getrandbits(4000):x}", "page-id: 4"]
+    records = [_record(i, body) for i, body in enumerate(bodies)]
+    cut = b"".join([records[0], records[1][:-9], *records[2:]])
+    members = [bytearray(gzip.compress(r)) for r in records]
+    members[2][200:230] = bytes(30)
+    files = {"plain": b"".join(records), "cut": cut, "whole.gz": gzip.compress(b"".join(records)), "each.gz": b"".join(map(gzip.compress, records)), "damaged.gz": b"".join(members)}
+    for name, data in files.items():
+        folder = os.path.join(tmp_dir, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "x.warc"), "wb") as out:
+            out.write(data)
+        found = {r["record_id"] for r in read_records(spark, folder).collect()}
+        want = {"plain": "0123", "cut": "023", "whole.gz": "0123", "each.gz": "0123", "damaged.gz": "013"}[name]
+        assert found == {f"<{i}>" for i in want}, name
