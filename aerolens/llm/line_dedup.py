@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .components import components
 from .edits import edit_similarity
 from .linking import link_groups
-from .stored import stored
+from .stored import result_of, stored
 from .words import Words, WordReader, mix, powers
 
 # Lines without a word are left alone: they part paragraphs.
@@ -199,9 +199,10 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, similar
         F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(name).alias(name) for name in described)
     )
     firsts = stored(firsts.select("key", *described, "first", (F.col("first") < F.col("last")).alias("repeats")), "first-lines")
-    links = similar_lines(texts, firsts.select("key", *described), similarity)
+    links = result_of(lambda: similar_lines(texts, firsts.select("key", *described), similarity), "links")
+    joined = result_of(lambda: components(links), "roots")
     # Only keys with a near copy may keep a line with another key.
-    grouped = firsts.select("key", "first").join(components(links).withColumnRenamed("node", "key"), "key")
+    grouped = firsts.select("key", "first").join(joined.withColumnRenamed("node", "key"), "key")
     grouped = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("kept")), "root").select("key", "kept")
     kept = firsts.select("key", "first", "repeats").join(grouped, "key", "left").where("repeats or kept <> first")
     kept = stored(kept.select("key", F.coalesce("kept", "first").alias("kept")), "kept-lines")

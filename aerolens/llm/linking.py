@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .stored import stored
+from .stored import result_of, stored
 
 
 def link_groups(members: DataFrame, may_link: Callable[[str, str], Column], linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -33,15 +33,19 @@ def link_groups(members: DataFrame, may_link: Callable[[str, str], Column], link
 
     # Field by field, as sums over numbers need no sort. All fields come from the same row.
     fields = members.schema["own"].dataType.names
-    shared = stored(members.groupBy("group").count().where("count > 1").select("group"), "shared-groups")
-    members = stored(members.join(shared, "group", "left_semi"), "members")
-    hubs = members.groupBy("group").agg(*(F.min_by(F.col("own")[name], "rank").alias(name) for name in fields))
-    members = stored(members.select("group", "own").join(hubs.select("group", F.struct(*fields).alias("hub")), "group"), "meetings")
-    links = stored(linked(pairs(members, "hub", "own")), "links")
-    roots = components(links).select(F.col("node").alias("key"), "root")
-    rooted = members.select("group", "own", F.col("own.key").alias("key")).join(roots, "key", "left").select("group", "own", F.coalesce("root", "key").alias("root"))
+
+    def meetings() -> DataFrame:
+        shared = stored(members.groupBy("group").count().where("count > 1").select("group"), "shared-groups")
+        several = stored(members.join(shared, "group", "left_semi"), "members")
+        hubs = several.groupBy("group").agg(*(F.min_by(F.col("own")[name], "rank").alias(name) for name in fields))
+        return several.select("group", "own").join(hubs.select("group", F.struct(*fields).alias("hub")), "group")
+
+    met = result_of(meetings, "meetings")
+    links = result_of(lambda: linked(pairs(met, "hub", "own")), "links")
+    roots = result_of(lambda: components(links), "roots").select(F.col("node").alias("key"), "root")
+    rooted = met.select("group", "own", F.col("own.key").alias("key")).join(roots, "key", "left").select("group", "own", F.coalesce("root", "key").alias("root"))
     apart = rooted.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("group")
     rooted = stored(rooted.join(apart, "group"), "apart")
     one, two = (rooted.select("group", F.col("own").alias(x), F.col("root").alias(f"root_{x}")) for x in ("one", "two"))
     across = one.join(two, "group").where("root_one < root_two")
-    return stored(links.unionByName(linked(pairs(across, "one", "two"))), "links")
+    return result_of(lambda: links.unionByName(linked(pairs(across, "one", "two"))), "links")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .linking import link_groups
-from .stored import stored
+from .stored import result_of, stored
 from .words import WordReader, mix, windows
 
 # The global order knows the counts of at most this many n-grams, the most
@@ -223,9 +223,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = stored(texts.mapInArrow(_describe(width), "doc_id long, text_key long, size long, key long"), "sets")
     sets = found.where("text_key is not null")
-    links = similar_sets(texts, sets.where("size > 0").select("key", "text_key", "doc_id"), found.where("text_key is null").select("key", "size"), width, percent)
+    known, counts = sets.where("size > 0").select("key", "text_key", "doc_id"), found.where("text_key is null").select("key", "size")
+    links = result_of(lambda: similar_sets(texts, known, counts, width, percent), "links")
+    joined = result_of(lambda: components(links), "roots")
     ids = sets.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    roots = ids.where("key is not null").join(components(links).withColumnRenamed("node", "key"), "key", "left")
+    roots = ids.where("key is not null").join(joined.withColumnRenamed("node", "key"), "key", "left")
     roots = roots.select("key", "first_id", F.coalesce("root", "key").alias("root"))
     least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = roots.join(least, "root").select("key", "component_id")

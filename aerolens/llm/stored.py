@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Paths of the tables that each running call of result_of has made.
+_made: list[list[str]] = []
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files with the query that wrote them, not when the driver happens to collect garbage."""
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new Parquet table under ``spark.checkpoint.dir`` and read back.
@@ -13,5 +31,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, and the table outlives the executors that wrote it.
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with _short_lived_shuffles(spark):
+        df.write.parquet(path)
+    for paths in _made[-1:]:
+        paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def result_of(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then delete all other tables that it stored on the way."""
+    _made.append([])
+    try:
+        result = make()
+    finally:
+        paths = _made.pop()
+    table = stored(result, name)
+    hadoop, conf = table.sparkSession._jvm.org.apache.hadoop.fs, table.sparkSession._jsc.hadoopConfiguration()
+    for path in paths:
+        folder = hadoop.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+    return table
