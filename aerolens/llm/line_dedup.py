@@ -148,8 +148,8 @@ def _words(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[np.frombuffer(x.as_py(), np.uint64).tolist() for x in batch[name]] for name in ("words_a", "words_b")]
-            keep = [edit_similarity(a, b) >= similarity for a, b in zip(*sides)]
+            # Pair by pair: the words of a whole batch would fill the memory as Python numbers.
+            keep = [edit_similarity(*(np.frombuffer(x.as_py(), np.uint64).tolist() for x in pair)) >= similarity for pair in zip(batch["words_a"], batch["words_b"])]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run

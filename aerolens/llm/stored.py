@@ -9,20 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
 
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings for the time of a write.
+_SETTINGS = {
+    # Delete shuffle files with the query that wrote them, not when the driver happens to collect garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows with long texts reach Python in batches of bounded size, not by their number.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+}
 # Paths of the tables that each running call of result_of has made.
 _made: list[list[str]] = []
 
 
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files with the query that wrote them, not when the driver happens to collect garbage."""
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
+def _thrifty(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEAN_UP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -31,7 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, and the table outlives the executors that wrote it.
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    with _short_lived_shuffles(spark):
+    with _thrifty(spark):
         df.write.parquet(path)
     for paths in _made[-1:]:
         paths.append(path)

@@ -180,7 +180,7 @@ def test_compressed_archives_with_a_damaged_record(spark, tmp_dir):
 
     bodies = ["page-id: 1", "page-id: 2", f"note: {random.Random(1).getrandbits(4000):x}", "page-id: 4"]
     records = [_record(i, body) for i, body in enumerate(bodies)]
-    cut = b"".join([records[0], records[1][:-9], *records[2:]])
+    cut = b"".join([records[0], records[1].replace(b"page-id", b"pa"), *records[2:]])
     members = [bytearray(gzip.compress(r)) for r in records]
     members[2][200:230] = bytes(30)
     files = {"plain": b"".join(records), "cut": cut, "whole.gz": gzip.compress(b"".join(records)), "each.gz": b"".join(map(gzip.compress, records)), "damaged.gz": b"".join(members)}
