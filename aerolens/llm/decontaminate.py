@@ -9,6 +9,7 @@ subsequence of words, and whether the item's answer is there, decide.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .edits import common_length
+from .hashed_text import sums
 from .words import WordReader, Words
 
 FEATURE_BITS = 15
@@ -151,7 +153,11 @@ def _near(table: np.ndarray, words: Words, width: int, wanted: np.ndarray, items
     number = np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)
     start = words.first[row] + number * step
     total = np.zeros((len(row) + 1, table.shape[1]), np.float32)
-    np.cumsum(np.add.reduceat(table[_feature(words.hash)], start), axis=0, out=total[1:])
+    # Words that no item has add nothing.
+    feature = _feature(words.hash)
+    some = table.any(axis=1)[feature]
+    places = np.concatenate([[0], np.cumsum(some)])[np.append(start, len(some))]
+    np.cumsum(sums(table[feature[some]], places), axis=0, out=total[1:])
     end = np.arange(len(row)) + np.minimum(STEPS, steps[row] - number)
     found = []
     for a in range(0, len(row), WINDOWS_AT_ONCE):
@@ -171,21 +177,30 @@ def _verify(words: Words, items: list, key: tuple[int, int], found: tuple[float,
     b = min(int(words.first[row + 1]), last + WINDOW + len(wanted))
     run = words.hash[a:b]
     size = len(wanted)
-
-    def judged(start: int, end: int) -> tuple[float, bool]:
-        part = run[start:end]
-        # Words that the item lacks can't be in a common subsequence.
-        shared = common_length(wanted.tolist(), part[np.isin(part, wanted)].tolist()) / size
-        return shared, bool(len(answer)) and common_length(answer.tolist(), part[np.isin(part, answer)].tolist()) == len(answer)
-
-    def leaks(shared: float, has_answer: bool) -> bool:
-        return shared >= COPIED or shared >= REWORDED and has_answer
+    # Words that the item lacks can't be in a common subsequence.
+    known, sides = run.tolist(), []
+    for own in (wanted.tolist(), answer.tolist()):
+        some = set(own)
+        sides.append((own, [i for i, x in enumerate(known) if x in some]))
+
+    def common(side: int, start: int, end: int) -> int:
+        own, places = sides[side]
+        return common_length(own, [known[i] for i in places[bisect_left(places, start) : bisect_left(places, end)]])
+
+    def judged(start: int, end: int) -> tuple[bool, float, bool]:
+        """Whether a stretch is a leak, its share of the item's words, and whether it has the answer."""
+        places = sides[0][1]
+        if bisect_left(places, end) - bisect_left(places, start) < REWORDED * size:
+            return False, 0.0, False
+        shared = common(0, start, end) / size
+        has_answer = shared >= REWORDED and bool(len(answer)) and common(1, start, end) == len(answer)
+        return shared >= COPIED or has_answer, shared, has_answer
 
     # In a long run an item's words turn up in order by chance, so they have to stand within one and a half times its length.
-    if leaks(*judged(0, len(run))):
+    if judged(0, len(run))[0]:
         places = range(0, max(len(run) - size, 1), max(size // 4, 1))
-        (shared, has_answer), at = max(((judged(s, s + size + size // 2), -s) for s in places), key=lambda x: (leaks(*x[0]), x))
-        if leaks(shared, has_answer):
+        (leak, shared, has_answer), at = max((judged(s, s + size + size // 2), -s) for s in places)
+        if leak:
             return [(doc_ids[words.row + row].as_py(), item_id, a - at - int(words.first[row]), cosine, shared, has_answer)]
     return []
 

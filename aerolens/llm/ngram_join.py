@@ -35,7 +35,7 @@ from .words import WordReader, mix, windows
 # frequent; all others count as rare. Any order gives the same links.
 COUNTED_GRAMS = 500_000
 # N-grams counted together by one task before it passes the repeated ones on.
-COUNT_AT_ONCE = 4_000_000
+COUNT_AT_ONCE = 2_000_000
 # Columns of the incidence matrix multiplied at once for a pair.
 BLOCK = 512
 
