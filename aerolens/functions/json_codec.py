@@ -65,7 +65,7 @@ def decode_json(df: DataFrame, text: Column, keep: list[str | Column], valid_as:
     being re-derived inside every pushed-down predicate that mentions them.
     """
     wrapped = F.concat(F.lit('{"b":['), text, F.lit('],"e":1}'))
-    members = F.size(F.from_json(wrapped, "map<string,string>", _PARSE_OPTIONS))
+    members = F.size(F.json_object_keys(wrapped))
     parsed_struct = F.struct(
         text.alias("__text"),
         F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS).alias("__json"),
