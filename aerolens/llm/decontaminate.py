@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .edits import common_length
-from .hashed_text import sums
 from .words import WordReader, Words
 
 FEATURE_BITS = 15
@@ -29,7 +28,8 @@ WINDOW = 32
 # Other words would hide a short item in a whole window, so items with fewer words than this also have narrower ones.
 NARROW = {16: 32, 8: 16, 4: 8}
 STEPS = 4  # windows that start within a window's length
-WINDOWS_AT_ONCE = 1 << 14
+WINDOWS_AT_ONCE = 1 << 12
+WORDS_AT_ONCE = 1 << 18
 LEAST_COSINE = 0.5
 COPIED = 0.8  # share of an item's words that a document has in order
 REWORDED = 0.5  # enough if the answer is there too
@@ -111,32 +111,29 @@ def _search(table: np.ndarray, items: list[tuple[int, np.ndarray, np.ndarray]])
     """Leaks of the given items (id, word hashes, answer's word hashes) in each text."""
     wanted = np.stack([table[_feature(words)].sum(axis=0) for _, words, _ in items])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
-
     sizes = np.array([len(words) for _, words, _ in items])
     widths = [(WINDOW, np.arange(len(items)))] + [(width, np.flatnonzero(sizes < below)) for width, below in NARROW.items()]
+    # Only features that items have get a number and a row of the table; all others share row 0, which is empty.
+    used = np.unique(np.concatenate([_feature(words) for _, words, _ in items]))
+    number = np.zeros(1 << FEATURE_BITS, np.int32)
+    number[used] = np.arange(1, len(used) + 1)
+    vectors = np.concatenate([np.zeros((1, table.shape[1]), np.float32), table[used]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
+        has = np.zeros((len(used) + 1, len(items)), bool)
+        for i, (_, words, _) in enumerate(items):
+            has[number[_feature(words)], i] = True
         for batch in batches:
             out = []
-            doc_ids = batch["doc_id"]
             for words in reader.read(batch["text"]):
                 if not len(words.hash):
                     continue
-                near = [_near(table, words, width, wanted[some], some) for width, some in widths if len(some)]
-                row, item, start, cosine = (np.concatenate(parts) for parts in zip(*near))
-                order = np.lexsort((start, item, row))
-                best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for key_row, which, place, value in zip(*(x[order].tolist() for x in (row, item, start, cosine))):
-                    key = key_row, which
-                    most, first, last = best.get(key, (0.0, place, place))
-                    if place - last > 2 * WINDOW + len(items[which][1]):
-                        # Far from the run before: judge that one on its own.
-                        out += _verify(words, items, key, best.pop(key), doc_ids)
-                        most, first = 0.0, place
-                    best[key] = max(most, value), first, place
-                for key, found in best.items():
-                    out += _verify(words, items, key, found, doc_ids)
+                features = number[_feature(words.hash)]
+                near = [_near(vectors, features, words.first, width, wanted[some], some, has) for width, some in widths if len(some)]
+                found = _runs(*(np.concatenate(parts) for parts in zip(*near)), sizes, words.first)
+                for i in _dense(features, has, sizes, *found[1:4]):
+                    out += _verify(words, items, *(x[i].item() for x in found), batch["doc_id"])
             columns = list(zip(*out)) if out else [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "first_word", "cosine", "shared", "has_answer"])
@@ -144,37 +141,70 @@ def _search(table: np.ndarray, items: list[tuple[int, np.ndarray, np.ndarray]])
     return run
 
 
-def _near(table: np.ndarray, words: Words, width: int, wanted: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+def _near(vectors: np.ndarray, features: np.ndarray, first: np.ndarray, width: int, wanted: np.ndarray, items: np.ndarray, has: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, item, first word and cosine of each window of ``width`` words that is near an item."""
     step = width // STEPS
     # Sums over step words, which never cross into the next text.
-    steps = -(-np.diff(words.first) // step)
-    row = np.repeat(np.arange(len(words)), steps)
+    steps = -(-np.diff(first) // step)
+    row = np.repeat(np.arange(len(steps)), steps)
     number = np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)
-    start = words.first[row] + number * step
-    total = np.zeros((len(row) + 1, table.shape[1]), np.float32)
-    # Words that no item has add nothing.
-    feature = _feature(words.hash)
-    some = table.any(axis=1)[feature]
-    places = np.concatenate([[0], np.cumsum(some)])[np.append(start, len(some))]
-    np.cumsum(sums(table[feature[some]], places), axis=0, out=total[1:])
-    end = np.arange(len(row)) + np.minimum(STEPS, steps[row] - number)
-    found = []
-    for a in range(0, len(row), WINDOWS_AT_ONCE):
-        vectors = total[end[a : a + WINDOWS_AT_ONCE]] - total[a : min(a + WINDOWS_AT_ONCE, len(row))]
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        near = vectors @ wanted.T
-        at, item = np.nonzero(near >= LEAST_COSINE)
-        found.append((row[a + at], items[item], start[a + at], near[at, item]))
+    start, left = first[row] + number * step, steps[row] - number
+    # Steps without any word of these items add nothing, and most steps have none where the items are few.
+    known = np.concatenate([[0], np.cumsum(has[:, items].any(axis=1)[features])])
+    full = np.flatnonzero(known[np.minimum(start + step, first[row + 1])] > known[start])
+    slot = np.zeros(len(row) + STEPS, np.int64)
+    slot[full] = np.arange(1, len(full) + 1)
+    total = np.zeros((len(full) + 1, vectors.shape[1]), np.float32)
+    for k in range(step):
+        at = start[full] + k
+        total[1:] += vectors[np.where(at < first[row[full] + 1], features[np.minimum(at, len(features) - 1)], 0)]
+    slots = np.stack([np.where(left > k, slot[k : len(row) + k], 0) for k in range(STEPS)])
+    windows = np.flatnonzero(slots.any(axis=0))
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.float32),)]
+    for a in range(0, len(windows), WINDOWS_AT_ONCE):
+        some = windows[a : a + WINDOWS_AT_ONCE]
+        sums = total[slots[0, some]]
+        for k in range(1, STEPS):
+            sums += total[slots[k, some]]
+        size = np.sqrt(np.einsum("ij,ij->i", sums, sums))
+        near = sums @ wanted.T
+        at, item = np.divmod(np.flatnonzero(near >= np.maximum(LEAST_COSINE * size, 1e-9)[:, None]), len(items))
+        found.append((row[some[at]], items[item], start[some[at]], near[at, item] / size[at]))
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def _verify(words: Words, items: list, key: tuple[int, int], found: tuple[float, int, int], doc_ids: pa.Array) -> list[tuple]:
-    row, which = key
-    cosine, first, last = found
+def _runs(row: np.ndarray, item: np.ndarray, start: np.ndarray, cosine: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join windows near the same item: row, item, first word, end and best cosine of each run, with the item's length on both sides."""
+    order = np.lexsort((start, item, row))
+    row, item, start, cosine = (x[order] for x in (row, item, start, cosine))
+    new = np.ones(len(row), bool)
+    new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(start) > 2 * WINDOW + sizes[item[1:]])
+    begin = np.flatnonzero(new)
+    last = np.append(begin[1:], len(row))[: len(begin)] - 1
+    best = np.maximum.reduceat(cosine, begin) if len(begin) else cosine
+    row, item = row[begin], item[begin]
+    return row, item, np.maximum(first[row], start[begin] - sizes[item]), np.minimum(first[row + 1], start[last] + WINDOW + sizes[item]), best
+
+
+def _dense(features: np.ndarray, has: np.ndarray, sizes: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[int]:
+    """Runs with a stretch, half as long again as their item, that has enough of its words in any order."""
+    ends, done = np.cumsum(end - start), 0
+    while done < len(item):
+        to = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + WORDS_AT_ONCE, "right")))
+        length = (end - start)[done:to]
+        before = np.cumsum(length) - length
+        of = np.repeat(np.arange(done, to), length)
+        at = np.arange(len(of)) + np.repeat(start[done:to] - before, length)
+        count = np.concatenate([[0], np.cumsum(has[features[at], item[of]])])
+        size = sizes[item[of]]
+        stop = np.minimum(np.arange(len(of)) + size + size // 2, np.repeat(before + length, length))
+        yield from np.unique(of[count[stop] - count[:-1] >= REWORDED * size]).tolist()
+        done = to
+
+
+def _verify(words: Words, items: list, row: int, which: int, a: int, b: int, cosine: float, doc_ids: pa.Array) -> list[tuple]:
+    """The leak in words ``a`` to ``b``, if there is one."""
     item_id, wanted, answer = items[which]
-    a = max(int(words.first[row]), first - len(wanted))
-    b = min(int(words.first[row + 1]), last + WINDOW + len(wanted))
     run = words.hash[a:b]
     size = len(wanted)
     # Words that the item lacks can't be in a common subsequence.
