@@ -160,12 +160,12 @@ class Piece:
         whole = self.merges.ranks.get(self.data)
         if whole is not None:
             return whole.to_bytes(4, "little")
-        out, at, last, size = b"", len(self.data), self.last, self.merges.size
+        out, at, last, size = [], len(self.data), self.last, self.merges.size
         while at:
             token = last[at - 1]
-            out = token.to_bytes(4, "little") + out
+            out.append(token.to_bytes(4, "little"))
             at -= size[token]
-        return out
+        return b"".join(reversed(out))
 
 
 class Encoder:

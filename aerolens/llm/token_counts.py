@@ -1,8 +1,8 @@
 """Token counts that follow edits.
 
-A document is cut into segments of a few kilobytes, each starting at a space
-after something else than white space, where the split pattern always starts a
-new piece. A tree over the segments holds the sums of characters and tokens. An
+A document is cut into segments of a few kilobytes, each starting where the
+split pattern always starts a new piece: at a space after something else than
+white space, or between letters, digits and other signs. A tree over the segments holds the sums of characters and tokens. An
 edit finds its segments by character sums, encodes those anew and renews the
 sums above them; all other segments keep their counts.
 """
@@ -13,13 +13,16 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
 from .byte_bpe import PATTERN, parse_ranks
 
 SEGMENT_CHARS = 2_048
-_START = re.compile(r"(?<=\S) ")
+# Borders of pieces under any pattern that joins a space to the word after it, and under the usual one.
+SPACES = regex.compile(r"(?<=\S)(?= )")
+BORDERS = regex.compile(r"(?<=\S)(?= )|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
 
 # Personal data and what stands in for it.
 MASKS = {
@@ -32,11 +35,11 @@ MASKS = {
 class CountedText:
     """A text whose token count is kept up to date while it is edited."""
 
-    def __init__(self, text: str, count: Callable[[str], int], segment: int = SEGMENT_CHARS) -> None:
-        self.count, self.encoded = count, 0
+    def __init__(self, text: str, count: Callable[[str], int], segment: int = SEGMENT_CHARS, borders: regex.Pattern = BORDERS) -> None:
+        self.count, self.encoded, self.borders = count, 0, borders
         self.parts, at = [], 0
         while len(text) - at > segment:
-            cut = _START.search(text, at + segment)
+            cut = borders.search(text, at + segment)
             if cut is None:
                 break
             self.parts.append(text[at : cut.start()])
@@ -82,10 +85,10 @@ class CountedText:
         last, end = self._leaf(min(start + max(length, 0), size))
         touched = list(range(first, last + 1))
         text = self.parts[first][:inside] + by + self.parts[last][end:]
-        # Context: a border stays one only between no white space and a space.
-        while (before := next((i for i in range(touched[0] - 1, -1, -1) if self.parts[i]), None)) is not None and not _START.match(self.parts[before][-1] + text[:1], 1):
+        # Context: a border may be none between the new neighbours.
+        while (before := next((i for i in range(touched[0] - 1, -1, -1) if self.parts[i]), None)) is not None and not self.borders.match(self.parts[before][-1] + text[:1], 1):
             touched, text = [before, *touched], self.parts[before] + text
-        while (after := next((i for i in range(touched[-1] + 1, self.leaves) if self.parts[i]), None)) is not None and not (text and _START.match(text[-1] + self.parts[after][0], 1)):
+        while (after := next((i for i in range(touched[-1] + 1, self.leaves) if self.parts[i]), None)) is not None and not (text and self.borders.match(text[-1] + self.parts[after][0], 1)):
             touched, text = [*touched, after], text + self.parts[after]
         for i in range(touched[0], touched[-1] + 1):
             self.parts[i] = text if i == touched[0] else ""
@@ -109,11 +112,12 @@ def _count(lines: bytes, pattern: str, masks: dict[str, str]) -> Callable[[Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=parse_ranks(lines), special_tokens={}).encode_ordinary
         patterns = [(re.compile(p), by) for p, by in masks.items()]
+        borders = BORDERS if pattern == PATTERN else SPACES
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 text = text.as_py() or ""
-                counted = CountedText(text, lambda part: len(encode(part)))
+                counted = CountedText(text, lambda part: len(encode(part)), borders=borders)
                 before, read = counted.total, counted.encoded
                 edits = find_masks(text, patterns)
                 for start, length, by in reversed(edits):  # from the end, so that places stay right

@@ -17,7 +17,7 @@ SCHEMA = "doc_id long, text string, key string, gram long"
 def made_up_texts():
     """Invented texts: copies, edited copies, a passage that many share, odd rows."""
     chance = random.Random(3)
-    word = lambda: "".join(chance.choice("abcdefgh") for _ in range(4))
+    word = lambda: "".join(chance.choice("abcdefgh") for _ in range(4))
     base = [word() for _ in range(120)]
     passage = " ".join(word() for _ in range(30))
     texts = [None, "", " \n\t ", "one", "ONE", "one two", " ".join(base), " ".join(base).upper(), "word " * 500]

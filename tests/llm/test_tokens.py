@@ -17,7 +17,7 @@ from aerolens.llm.token_files import TokenShard, pack, read_token_files, write_t
 TEXTS = [
     None, "", " ", "  ", "a  b", "b\n \nfoo", "x \n\n  y\t\tz ", "don't we'll 'sa", "日本語 テキスト 混在", "\x1c \x1d", "😀😀 é", "a" * 3000,
     "ab" * 2000 + " " * 500, "1234567 89", "<|endoftext|>", "\r\n\r\n x", "the ration of nations, unbelievably stationed " * 300,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def test_pieces_are_appended_and_cut(ranks):
 
 
 def test_counts_follow_edits(library):
-    chance, count = random.Random(1), lambda t: len(library(t))
+    chance, count = random.Random(1), lambda t: len(library(t))
     text = " ".join(chance.choice(["word", "an", "other,", "x\n", "", "don't"]) for _ in range(800))
     counted = CountedText(text, count, segment=64)
     assert counted.total == count(text)
@@ -66,6 +66,20 @@ def test_counts_follow_edits(library):
         assert counted.total == count(text)
 
 
+def test_edits_in_text_without_spaces(library):
+    chance, count = random.Random(3), lambda t: len(library(t))
+    text = "".join(chance.choice(["文字", "x9", "'s", "'", "!", "été", "42", "\u3002", "\n", "\x1c"]) for _ in range(20_000))
+    counted = CountedText(text, count, segment=64)
+    assert counted.total == count(text)
+    counted.encoded = 0
+    for _ in range(300):
+        at, length, by = chance.randrange(len(text)), chance.randrange(4), chance.choice(["", "s", "'", "7", " ", "文"])
+        text = text[:at] + by + text[at + length :]
+        counted.replace(at, length, by)
+    assert counted.total == count(text)
+    assert counted.encoded < 300 * 400  # some segments an edit, not the text
+
+
 def test_masked_counts(spark):
     # Invented contact details.
     text = "ask ann.b@mail.example.org or +1 (555) 010-9999 about 10.0.0.1 " + "and more " * 2000
