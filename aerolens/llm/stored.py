@@ -14,7 +14,7 @@ _SETTINGS = {
     # Delete shuffle files with the query that wrote them, not when the driver happens to collect garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows with long texts reach Python in batches of bounded size, not by their number.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 # Paths of the tables that each running call of result_of has made.
 _made: list[list[str]] = []

@@ -258,7 +258,7 @@ def _read(with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 columns = {
                     "partition": pa.array(np.full(n, shard.partition)), "shard": pa.array(np.full(n, shard.shard)), "doc_id": pa.array(shard.documents[:, 0], mask=shard.documents[:, 1] == 0),
                     "place": pa.array(ends[:-1]), "n_tokens": pa.array(shard.documents[:, 2]), "token_ids" if with_ids else "ids_crc32": last,
-                }
+                }
                 yield pa.record_batch(list(columns.values()), list(columns))
 
     return run

@@ -83,7 +83,7 @@ def write_captures(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
             F.when(F.col("revisit"), F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         ),
         record(F.lit("metadata"), _urn("metadata", F.col("id")), "application/warc-fields", _lines(_field("page-id", F.col("page_id").cast("string"))), together, end="\r\n\r"),
-    )
+    )
     # The writer ends each row with the newline that the last record lacks.
     writer = rows.select(text.alias("text")).write.option("compression", "gzip").option("lineSep", "\n")
     writer.option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
@@ -150,7 +150,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
             "record_id": head.get("warc-record-id"), "record_type": kind, "concurrent_to": head.get("warc-concurrent-to"), "refers_to": head.get("warc-refers-to"),
             "target_uri": head.get("warc-target-uri"), "date": head.get("warc-date"), "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             "http_length": int(size) if size.isdigit() else None, "fields": fields, "payload": payload if kind == "response" else None,
-        }
+        }
         at = data.find(b"WARC/", after)
 
 
