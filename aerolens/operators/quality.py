@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_codec import decode_json, message_text
@@ -87,6 +87,30 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     ).orderBy("partition")
 
 
+def outages(messages: DataFrame, minutes: int = 10) -> DataFrame:
+    """Periods of more than ``minutes`` in which a partition received nothing.
+
+    ``silent_until`` is null where the partition is still silent when the newest
+    message of all partitions arrives. Messages first fold into slots of that
+    many minutes, as no such silence fits between two of one slot. What is
+    sorted then grows with the time covered and not with the messages.
+    """
+    width = minutes * 60_000_000
+
+    def longer(start: str, end: str):
+        return F.unix_micros(end) - F.unix_micros(start) > width
+
+    micros = F.unix_micros("timestamp")
+    slots = messages.where("timestamp is not null").groupBy("partition", (micros - F.pmod(micros, F.lit(width))).alias("slot"))
+    slots = slots.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("silent_from"))
+    following = F.lead("first").over(Window.partitionBy("partition").orderBy("slot"))
+    silences = slots.select("partition", "silent_from", following.alias("silent_until"))
+    silences = silences.where(F.col("silent_until").isNull() | longer("silent_from", "silent_until"))
+    # The newest message of all ends some partition, and those ends are still here.
+    silences = silences.withColumn("newest", F.max("silent_from").over(Window.partitionBy(F.lit(0))))
+    return silences.where(F.col("silent_until").isNotNull() | longer("silent_from", "newest")).select("partition", "silent_from", "silent_until")
+
+
 def late_readings(messages: DataFrame, max_lag_ms: int = 60_000) -> DataFrame:
     """Readings appended more than ``max_lag_ms`` after their producer timestamp."""
     rows = decode_messages(

@@ -14,6 +14,7 @@ from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators.curation import curated
 from ..operators.decode import decode_messages
+from ..operators.repair import repaired_readings
 from ..session import work_dir
 from ..sinks.curated import read_curated, write_curated
 from ..sinks.files import write_report, write_table
@@ -104,6 +105,16 @@ def topic_offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return Q.offset_gaps(read_table(spark, tables, READINGS_TOPIC))
 
 
+def topic_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods of over ten minutes in which a topic partition received nothing."""
+    return Q.outages(read_table(spark, tables, READINGS_TOPIC))
+
+
+def repair_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Values that decoding loses to spelling, quotes, arrays or byte-order marks, and the alerts missed by it."""
+    return repaired_readings(_readings(spark, tables))
+
+
 def late_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Readings appended more than a minute after their producer timestamp."""
     return Q.late_readings(_readings(spark, tables))
