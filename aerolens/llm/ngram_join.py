@@ -121,18 +121,6 @@ def _prefixes(width: int, percent: int, counted: np.ndarray, counts: np.ndarray)
     return run
 
 
-def _rows(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Whole rows of the incidence matrix: key and the packed n-gram hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader()
-        for batch in batches:
-            found = [x for _, x in gram_sets(reader, batch["text"], width) if len(x)]
-            yield pa.record_batch([pa.array([set_key(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["key", "grams"])
-
-    return run
-
-
 def shared(a: np.ndarray, b: np.ndarray, need: int) -> int:
     """Size of the overlap of two sorted sets, or -1 once it can't reach ``need``."""
     total = at = 0
@@ -147,14 +135,14 @@ def shared(a: np.ndarray, b: np.ndarray, need: int) -> int:
     return total if total >= need else -1
 
 
-def _product(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keep the pairs whose n-gram sets are similar enough."""
+def _product(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the pairs whose texts have n-gram sets that are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader()
         for batch in batches:
             keep = []
-            for a, b in zip(batch["grams_a"], batch["grams_b"]):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+            for (_, a), (_, b) in zip(*(gram_sets(reader, batch[x], width) for x in ("text_a", "text_b"))):
                 keep.append(shared(a, b, -(-percent * (len(a) + len(b)) // (100 + percent))) >= 0)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -194,12 +182,12 @@ def similar_sets(texts: DataFrame, sets: DataFrame, counts: DataFrame, width: in
     def linked(pairs: DataFrame) -> DataFrame:
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         # One document stands for all that have the same n-grams.
-        wanted = sets.join(keys, "key").groupBy("key").agg(F.min(F.struct("text_key", "doc_id")).alias("of")).select("of.*")
+        wanted = sets.join(keys, "key").groupBy("key").agg(F.min(F.struct("text_key", "doc_id")).alias("of")).select("key", "of.*")
         one = (texts["text_key"] == wanted["text_key"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"])
-        rows = texts.join(wanted, one, "left_semi").select("text").mapInArrow(_rows(width), "key long, grams binary")
-        rows = stored(rows.groupBy("key").agg(F.first("grams").alias("grams")), "rows")
-        sides = pairs.join(rows.withColumnsRenamed({"key": "a", "grams": "grams_a"}), "a").join(rows.withColumnsRenamed({"key": "b", "grams": "grams_b"}), "b")
-        return sides.select("a", "b", "grams_a", "grams_b").mapInArrow(_product(percent), "a long, b long")
+        # Texts take less room than their n-grams. The rows of a repeated document are one.
+        rows = stored(texts.join(wanted, one).select("key", "text").dropDuplicates(["key"]), "rows")
+        sides = pairs.join(rows.withColumnsRenamed({"key": "a", "text": "text_a"}), "a").join(rows.withColumnsRenamed({"key": "b", "text": "text_b"}), "b")
+        return sides.select("a", "b", "text_a", "text_b").mapInArrow(_product(width, percent), "a long, b long")
 
     # A group's hub is the document with the fewest rarer n-grams.
     rank = F.shiftleft(F.col("place").cast("long"), 40) + F.col("key").bitwiseAND((1 << 40) - 1)

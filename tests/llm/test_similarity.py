@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from aerolens.llm import ngram_join
 from aerolens.llm.components import components
 from aerolens.llm.edits import common_length, edit_similarity
 from aerolens.llm.line_dedup import drop_repeated_lines
@@ -58,6 +59,26 @@ def test_odd_documents(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [(0, 2, 7), (7, 2, 7), (7, 2, 7), (9, 0, 9)]
 
 
+def test_texts_are_compared_without_storing_their_ngrams(spark, monkeypatch):
+    """Invented near copies: what is stored to compare them is smaller than 64-bit numbers for their n-grams."""
+    stored, sizes = ngram_join.stored, []
+
+    def measured(df, name):
+        table = stored(df, name)
+        if name == "rows":
+            sizes.append(sum(len(row[1]) for row in table.collect()))
+        return table
+
+    monkeypatch.setattr(ngram_join, "stored", measured)
+    chance, rows = random.Random(7), []
+    for i in range(0, 60, 2):
+        words = ["".join(chance.choice("abcdefgh") for _ in range(4)) for _ in range(1_000)]
+        rows += [(i, " ".join(words), "x", 1), (i + 1, " ".join([*words, "end"]), "x", 1)]
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+    assert 0 < sum(sizes) < 8 * 60 * 996 * 0.8
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
